@@ -100,22 +100,26 @@ def parse_ratings(lines: DataFrame, value_col: str = "value") -> Parsed:
 # --- labelled digit images: label,p1,...,p784 ----------------------------------------------
 
 PIXELS = 784
-_FIELD = f"[ \\t]*{_DECIMAL}[ \\t]*"
+_NUMBER_FIELD = f"^[ \\t]*{_DECIMAL}[ \\t]*$"
 
 
 def parse_labeled_csv(lines: DataFrame, width: int = PIXELS, value_col: str = "value",
                       keep: tuple[str, ...] = ("path",)) -> Parsed:
     """(keep..., label double, features array<double>) from ``label,f1,...,fN`` lines.
 
-    One regular expression checks the field count and that every field is a finite
-    decimal number; valid lines are then split once and cast.
+    A line is valid when it has exactly ``width + 1`` comma-separated fields and each
+    is a finite decimal number (surrounding spaces allowed).  A character-class test
+    on the whole line rejects most bad lines cheaply before the per-field check.
     """
-    line_ok = F.col(value_col).rlike(f"^{_FIELD}(?:,{_FIELD}){{{width}}}$")
-    fields = F.split(F.col(value_col), ",")
-    numbers = F.transform(fields, lambda x: F.trim(x, F.lit(" \t")).cast("double"))
-    valid = (lines.where(line_ok)
+    fields = F.split(F.col(value_col), ",", -1)
+    charset_ok = F.col(value_col).rlike("^[0-9+. \\t,-]+$")
+    fields_ok = F.forall(fields, lambda x: x.rlike(_NUMBER_FIELD))
+    ok = charset_ok & (F.size(fields) == width + 1) & fields_ok
+    typed = lines.select(*keep, value_col, ok.alias("_ok"))
+    numbers = F.transform(F.split(F.col(value_col), ",", -1), lambda x: F.trim(x, F.lit(" \t")).cast("double"))
+    valid = (typed.where("_ok")
                   .select(*keep, numbers[0].alias("label"), F.slice(numbers, 2, width).alias("features")))
-    invalid = lines.where(~line_ok).select(*keep, value_col)
+    invalid = typed.where(~F.col("_ok")).select(*keep, value_col)
     return Parsed(valid, invalid)
 
 
@@ -139,8 +143,9 @@ def parse_libsvm_lines(lines: DataFrame, value_col: str = "value") -> Parsed:
     """
     text = F.trim(F.col(value_col), F.lit(" \t"))
     data = lines.select(value_col, text.alias("_t")).where((F.col("_t") != "") & ~F.col("_t").startswith("#"))
-    shape_ok = F.col("_t").rlike(f"^{_DECIMAL}(?:[ \\t]+{_PAIR})*$")
     tokens = F.split(F.col("_t"), "[ \\t]+")
+    shape_ok = (tokens[0].rlike(f"^{_DECIMAL}$")
+                & F.forall(F.slice(tokens, 2, F.size(tokens)), lambda p: p.rlike(f"^{_PAIR}$")))
     pairs = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda p: F.split(p, ":"))
     indices = F.transform(pairs, lambda p: p[0].try_cast("int"))
     values = F.transform(pairs, lambda p: p[1].cast("double"))
