@@ -84,3 +84,47 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 def confusion_counts(predictions: DataFrame) -> DataFrame:
     """(label, prediction, lines) for every pair that occurs."""
     return predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("lines"))
+
+
+# --- regression on sparse samples ------------------------------------------------------------
+
+def sparse_to_dense(indices: str, values: str, width) -> "F.Column":
+    """A dense array<double> of ``width`` entries from zero-based sparse index/value arrays."""
+    entries = F.map_from_arrays(F.col(indices), F.col(values))
+    return F.transform(F.sequence(F.lit(0), F.lit(width) - 1),
+                       lambda j: F.coalesce(F.try_element_at(entries, j), F.lit(0.0)))
+
+
+def elastic_net_fit(samples: DataFrame, max_iter: int = 10, reg_param: float = 0.3,
+                    elastic_net: float = 0.8):
+    """Elastic-net least squares with standardised features and an intercept."""
+    from pyspark.ml.regression import LinearRegression
+    lr = LinearRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net,
+                          standardization=True, fitIntercept=True)
+    return lr.fit(samples)
+
+
+# --- clustering -------------------------------------------------------------------------------
+
+def kmeans_assign(points: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20,
+                  tol: float = 1e-4) -> DataFrame:
+    """(point_id, prediction) from k-means (Euclidean, k-means|| initialisation)."""
+    from pyspark.ml.clustering import KMeans
+    data = with_vector(points)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, distanceMeasure="euclidean").fit(data)
+    return model.transform(data).select("point_id", F.col("prediction").cast("int").alias("prediction"))
+
+
+def cluster_summary(points: DataFrame, assignments: DataFrame, dims: int) -> DataFrame:
+    """(cluster, points, centre, cost): size, member mean and within-cluster squared
+    distance of each cluster.  The centre table has one row per cluster, so it is
+    broadcast back to the members to sum their distances."""
+    members = points.join(assignments, "point_id").withColumnRenamed("prediction", "cluster")
+    centres = members.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.array(*[F.avg(F.col("features")[i]) for i in range(dims)]).alias("centre"))
+    dist = F.aggregate(F.zip_with("features", "centre", lambda a, b: (a - b) * (a - b)),
+                       F.lit(0.0), lambda acc, x: acc + x)
+    cost = (members.join(F.broadcast(centres.select("cluster", "centre")), "cluster")
+                   .groupBy("cluster").agg(F.sum(dist).alias("cost")))
+    return centres.join(cost, "cluster").select(F.col("cluster").cast("int"), "points", "centre", "cost")

@@ -151,8 +151,9 @@ def parse_libsvm_lines(lines: DataFrame, value_col: str = "value") -> Parsed:
     values = F.transform(pairs, lambda p: p[1].cast("double"))
     typed = data.select(value_col, shape_ok.alias("_ok"), tokens[0].alias("_l"),
                         F.when(shape_ok, indices).alias("_i"), F.when(shape_ok, values).alias("_v"))
-    ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size("_i"), F.lit(1))),
-                         lambda k: (k == F.size("_i")) | (F.element_at("_i", k) < F.element_at("_i", k + 1)))
+    pairs_n = F.greatest(F.size("_i") - 1, F.lit(0))
+    steps = F.zip_with(F.slice("_i", 1, pairs_n), F.slice("_i", 2, pairs_n), lambda a, b: a < b)
+    ascending = F.forall(steps, lambda up: up)
     ok = (F.col("_ok") & F.forall("_i", lambda x: x.isNotNull() & (x >= 1)) & ascending)
     ok = F.coalesce(ok, F.lit(False))
     valid = typed.where(ok).select(F.col("_l").cast("double").alias("label"),
