@@ -131,7 +131,7 @@ def split_name(path: Column) -> Column:
 
 # --- LIBSVM lines: label index:value ... --------------------------------------------------
 
-_PAIR = f"[0-9]+:{_DECIMAL}"
+_PAIR_AFTER_GAP = f"[ \\t]+[0-9]+:{_DECIMAL}(?=[ \\t]|$)"
 
 
 def parse_libsvm_lines(lines: DataFrame, value_col: str = "value") -> Parsed:
@@ -140,23 +140,24 @@ def parse_libsvm_lines(lines: DataFrame, value_col: str = "value") -> Parsed:
     Lines are trimmed; empty lines and ``#`` comments are skipped (neither data nor
     errors).  Pairs are separated by runs of spaces or tabs; indices must be at least
     1 and strictly ascending.
+
+    The shape test strips every well-formed pair with one global replace and checks
+    that only a number is left, so no per-token arrays are built for it; one fold
+    over the extracted indices checks that they start at 1 or more and ascend.
     """
     text = F.trim(F.col(value_col), F.lit(" \t"))
     data = lines.select(value_col, text.alias("_t")).where((F.col("_t") != "") & ~F.col("_t").startswith("#"))
-    tokens = F.split(F.col("_t"), "[ \\t]+")
-    shape_ok = (tokens[0].rlike(f"^{_DECIMAL}$")
-                & F.forall(F.slice(tokens, 2, F.size(tokens)), lambda p: p.rlike(f"^{_PAIR}$")))
-    pairs = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda p: F.split(p, ":"))
-    indices = F.transform(pairs, lambda p: p[0].try_cast("int"))
-    values = F.transform(pairs, lambda p: p[1].cast("double"))
-    typed = data.select(value_col, shape_ok.alias("_ok"), tokens[0].alias("_l"),
-                        F.when(shape_ok, indices).alias("_i"), F.when(shape_ok, values).alias("_v"))
-    pairs_n = F.greatest(F.size("_i") - 1, F.lit(0))
-    steps = F.zip_with(F.slice("_i", 1, pairs_n), F.slice("_i", 2, pairs_n), lambda a, b: a < b)
-    ascending = F.forall(steps, lambda up: up)
-    ok = (F.col("_ok") & F.forall("_i", lambda x: x.isNotNull() & (x >= 1)) & ascending)
-    ok = F.coalesce(ok, F.lit(False))
-    valid = typed.where(ok).select(F.col("_l").cast("double").alias("label"),
-                                   F.transform("_i", lambda x: x - 1).alias("indices"),
-                                   F.col("_v").alias("values"))
-    return Parsed(valid, typed.where(~ok).select(value_col))
+    t = F.col("_t")
+    shape_ok = F.regexp_replace(t, _PAIR_AFTER_GAP, "").rlike(f"^{_DECIMAL}$")
+    index_text = F.regexp_extract_all(t, F.lit("[ \\t]([0-9]+):"), 1)
+    ascending = F.aggregate(
+        index_text, F.struct(F.lit(0).cast("bigint").alias("prev"), F.lit(True).alias("ok")),
+        lambda acc, x: F.struct(x.try_cast("bigint").alias("prev"),
+                                (acc["ok"] & (F.coalesce(x.try_cast("bigint"), F.lit(0)) > acc["prev"])).alias("ok")),
+        lambda acc: acc["ok"])
+    ok = shape_ok & ascending
+    valid = data.where(ok).select(
+        F.regexp_extract(t, f"^({_DECIMAL})", 1).cast("double").alias("label"),
+        F.transform(F.regexp_extract_all(t, F.lit("[ \\t]([0-9]+):"), 1), lambda x: x.cast("int") - 1).alias("indices"),
+        F.transform(F.regexp_extract_all(t, F.lit(":([^ \\t]+)"), 1), lambda x: x.cast("double")).alias("values"))
+    return Parsed(valid, data.where(~ok).select(value_col))

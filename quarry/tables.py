@@ -12,3 +12,9 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching table ``name`` whether it is one file or a folder of part files;
+    the streaming file source needs a glob or a folder, not a file path."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
