@@ -28,9 +28,15 @@ def exploded_terms(docs: DataFrame, doc_cols: list[str], terms: Column, term_col
     return docs.select(*doc_cols, F.explode(terms).alias(term_col))
 
 
-def document_frequencies(tf: DataFrame, term_col: str = "term", df_col: str = "df") -> DataFrame:
-    """(term, df): number of documents holding the term (tf rows are one per doc and term)."""
-    return tf.groupBy(term_col).agg(F.count(F.lit(1)).alias(df_col))
+def document_frequencies(tf: DataFrame, term_col: str = "term", df_col: str = "df",
+                         tf_col: str = "tf") -> DataFrame:
+    """(term, df): number of documents whose tf for the term is above zero.
+
+    Reading ``tf`` here, rather than counting rows, keeps the term-count aggregate
+    underneath identical to the one on the other side of the weight join, so Spark
+    computes that shuffle once and reuses it.
+    """
+    return tf.groupBy(term_col).agg(F.count(F.when(F.col(tf_col) > 0, F.lit(1))).alias(df_col))
 
 
 def idf(df_col: Column, n_docs: Column) -> Column:
@@ -40,7 +46,7 @@ def idf(df_col: Column, n_docs: Column) -> Column:
 def tfidf_weights(tf: DataFrame, n_docs: Column, term_col: str = "term", tf_col: str = "tf",
                   weight_col: str = "weight", round_to: int | None = None) -> DataFrame:
     """tf rows joined to their document frequency, with the weight added."""
-    dfs = document_frequencies(tf, term_col)
+    dfs = document_frequencies(tf, term_col, tf_col=tf_col)
     weight = F.col(tf_col) * idf(F.col("df"), n_docs)
     if round_to is not None:
         weight = F.round(weight, round_to)
