@@ -79,3 +79,28 @@ def hashed_term_frequencies(docs: DataFrame, doc_cols: list[str], terms: Column,
     pairs = unpacked.select(*doc_cols, F.explode(F.arrays_zip(F.col("v.indices").alias("b"),
                                                              F.col("v.values").alias("t"))).alias("p"))
     return pairs.select(*doc_cols, F.col("p.b").alias(bucket_col), F.col("p.t").alias(tf_col))
+
+
+def vector_tfidf_top_terms(docs: DataFrame, doc_col: str, terms_col: str, k: int = 10,
+                           vocab_size: int = 262_144, round_to: int = 6) -> DataFrame:
+    """(doc, rank, term, weight) through MLlib vectors: ``CountVectorizer`` learns a
+    vocabulary of at most ``vocab_size`` terms, ``IDF`` weights the counts, and the
+    vector indices are turned back into terms by joining a (index, term) table.
+
+    The vocabulary is at most ``vocab_size`` entries - a bound set before the job
+    runs - so that table is broadcast.  Terms outside the vocabulary are dropped,
+    which is the difference from the row form when the vocabulary is capped.
+    """
+    from pyspark.ml.feature import IDF, CountVectorizer
+    spark = docs.sparkSession
+    cv = CountVectorizer(inputCol=terms_col, outputCol="_counts", vocabSize=vocab_size).fit(docs)
+    counted = cv.transform(docs.select(doc_col, terms_col))
+    weighted = IDF(inputCol="_counts", outputCol="_weights").fit(counted).transform(counted)
+    entries = weighted.select(doc_col, F.from_json(F.to_json(F.struct(F.col("_weights").alias("v"))),
+                                                  _SPARSE_JSON_SCHEMA).v.alias("v"))
+    pairs = entries.select(doc_col, F.explode(F.arrays_zip(F.col("v.indices").alias("i"),
+                                                          F.col("v.values").alias("w"))).alias("p"))
+    vocabulary = spark.createDataFrame(list(enumerate(cv.vocabulary)), "index int, term string")
+    named = pairs.join(F.broadcast(vocabulary), pairs["p.i"] == vocabulary["index"]).select(
+        doc_col, "term", F.round(F.col("p.w"), round_to).alias("weight"))
+    return top_terms(named, [doc_col], k).select(doc_col, "rank", "term", "weight")

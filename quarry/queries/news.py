@@ -171,3 +171,11 @@ FROM r WHERE rank <= 10
 NEWS_ARTICLE_NAMES_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$') AS article, length(content)::BIGINT AS chars FROM news_files
 """
+
+
+def news_keywords_vector_form(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """(path, rank, term, weight): the same keywords computed through MLlib's
+    ``CountVectorizer`` and ``IDF`` vectors with a 262,144-term vocabulary."""
+    from quarry.operators.tfidf import vector_tfidf_top_terms
+    _, terms = _inputs(spark, base_dir)
+    return vector_tfidf_top_terms(terms, "path", "terms", k, vocab_size=VOCABULARY_CAP)
