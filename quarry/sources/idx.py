@@ -45,7 +45,13 @@ def _byte_values(raw: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(raw)), lambda k: F.ascii(F.substring(text, k, 1)))
 
 
-def read_idx_pairs(files: DataFrame) -> IdxImages:
+def read_idx_pairs(files: DataFrame, spread: bool = True) -> IdxImages:
+    """Validate pairs and cut valid ones into one row per image.
+
+    A shard is one row of the input, so all of its images are cut in one task; with
+    ``spread`` the image rows are then hash-partitioned on (path, image_index), so
+    decoding pixels is shared by all tasks even when one shard holds most images.
+    """
     names = files.select(
         "path", "length", "content",
         F.regexp_extract("path", FILE_PATTERN, 1).alias("folder"),
@@ -99,6 +105,8 @@ def read_idx_pairs(files: DataFrame) -> IdxImages:
     rows = slices.select("path", "kind", F.posexplode("items").alias("image_index", "item"))
     table = rows.select("path", F.col("image_index").cast("int"), "kind",
                         F.col("item.label").cast("int").alias("label"), F.col("item.pixel_bytes").alias("pixel_bytes"))
+    if spread:
+        table = table.repartition("path", "image_index")
     return IdxImages(table, problems)
 
 
