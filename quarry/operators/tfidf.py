@@ -92,7 +92,12 @@ def vector_tfidf_top_terms(docs: DataFrame, doc_col: str, terms_col: str, k: int
     which is the difference from the row form when the vocabulary is capped.
     """
     from pyspark.ml.feature import IDF, CountVectorizer
+    from quarry.session import checkpoint_root
     spark = docs.sparkSession
+    checkpoint_root(spark)
+    # Fitting the vocabulary, fitting the IDF and scoring each read the documents;
+    # a reliable checkpoint computes them once and cuts the lineage.
+    docs = docs.select(doc_col, terms_col).checkpoint(eager=True)
     cv = CountVectorizer(inputCol=terms_col, outputCol="_counts", vocabSize=vocab_size).fit(docs)
     counted = cv.transform(docs.select(doc_col, terms_col))
     weighted = IDF(inputCol="_counts", outputCol="_weights").fit(counted).transform(counted)
