@@ -109,3 +109,51 @@ def vector_tfidf_top_terms(docs: DataFrame, doc_col: str, terms_col: str, k: int
     named = pairs.join(F.broadcast(vocabulary), pairs["p.i"] == vocabulary["index"]).select(
         doc_col, "term", F.round(F.col("p.w"), round_to).alias("weight"))
     return top_terms(named, [doc_col], k).select(doc_col, "rank", "term", "weight")
+
+
+def any_n_rows(df: DataFrame, n: int) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of ``df``, chosen without moving rows to one task.
+
+    The rows are checkpointed (so partition contents are fixed, also after a lost
+    executor), counted per partition, and rows are kept while their position -
+    the partition's offset plus the row's place in it - is below ``n``.
+    """
+    from quarry.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True).withColumn("_row_id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_row_id"), 33)
+    sizes = sorted(tuple(r) for r in fixed.groupBy(part.alias("_part")).count().collect())
+    offsets, start = [], 0
+    for p, count in sizes:
+        if start >= n:
+            break
+        offsets.append((int(p), start))
+        start += count
+    if not offsets:
+        return df.limit(0)
+    table = df.sparkSession.createDataFrame(offsets, "_part long, _offset long")
+    position = F.col("_offset") + (F.col("_row_id") - F.shiftleft(F.col("_part"), 33))
+    kept = fixed.withColumn("_part", part).join(F.broadcast(table), "_part").where(position < n)
+    return kept.drop("_part", "_offset", "_row_id")
+
+
+def most_frequent_terms(totals: DataFrame, cap: int, term_col: str = "term",
+                        total_col: str = "total") -> DataFrame:
+    """The ``cap`` rows with the largest totals (all rows if there are fewer).
+
+    The cut is found from the histogram of totals - one row per distinct total, of
+    which at most ``cap`` are needed - so only that histogram is sorted into one
+    task.  Rows above the cut are kept by a filter; rows tied at the cut fill the
+    remaining places (which of them is unspecified).
+    """
+    hist = totals.groupBy(total_col).agg(F.count(F.lit(1)).alias("_n"))
+    top = hist.orderBy(F.col(total_col).desc()).limit(cap).collect()
+    covered = 0
+    for row in top:
+        if covered + row["_n"] >= cap:
+            cut, need = row[total_col], cap - covered
+            above = totals.where(F.col(total_col) > cut)
+            tied = any_n_rows(totals.where(F.col(total_col) == cut), need)
+            return above.unionByName(tied)
+        covered += row["_n"]
+    return totals

@@ -72,15 +72,16 @@ def news_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_vocabulary(spark: SparkSession, base_dir: str, cap: int = VOCABULARY_CAP) -> DataFrame:
     """(term, total, vocab_index): the ``cap`` most frequent terms, index 0 the most frequent.
 
-    Totals are an aggregate; the cut is a top-``cap`` sort (per-task top-k, then a
-    merge of at most ``cap`` rows per task), and indices are numbered over the
-    ``cap`` survivors only.
+    Totals are an aggregate; the cut comes from the histogram of totals (see
+    ``most_frequent_terms``), and indices are numbered over the at most ``cap``
+    survivors, a bound fixed by the parameter.
     """
+    from quarry.operators.tfidf import most_frequent_terms
     _, terms = _inputs(spark, base_dir)
     totals = (terms.select(F.explode("terms").alias("term"))
                    .groupBy("term").agg(F.count(F.lit(1)).alias("total")))
     order = [F.col("total").desc(), F.col("term")]
-    kept = totals.orderBy(*order).limit(cap)
+    kept = most_frequent_terms(totals, cap)
     index = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
     return kept.select("term", "total", index.alias("vocab_index"))
 

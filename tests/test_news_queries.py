@@ -49,3 +49,14 @@ def test_hand_written_segmentation(spark):
     df = spark.createDataFrame([("盧载埅，陌？峆 hend 鐗驎。a1b2 x 啊",), ("",), ("，。",), ("中a",)], "c string")
     got = [r[0] for r in df.select(han_latin_terms("c")).collect()]
     assert got == [["盧载", "载埅", "陌", "峆", "hend", "鐗驎", "a1b2", "x", "啊"], [], [], ["中", "a"]]
+
+
+def test_vocabulary_cut_through_ties(spark):
+    from quarry.operators.tfidf import most_frequent_terms
+    totals = spark.createDataFrame([(f"t{i}", t) for i, t in enumerate([9, 7, 7, 5, 5, 5, 5, 2, 1])],
+                                   "term string, total bigint").repartition(3)
+    for cap in range(1, 11):
+        kept = sorted((r.total, r.term) for r in most_frequent_terms(totals, cap).collect())
+        want_totals = sorted([9, 7, 7, 5, 5, 5, 5, 2, 1], reverse=True)[:cap]
+        assert sorted(t for t, _ in kept) == sorted(want_totals)
+        assert len({w for _, w in kept}) == len(kept)
