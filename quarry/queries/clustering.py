@@ -31,6 +31,7 @@ def kmeans_three_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_cluster_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(point_id, features) of points without exactly three usable coordinates."""
     return _points(spark, base_dir).invalid
 
 

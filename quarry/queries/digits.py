@@ -137,3 +137,7 @@ px AS (SELECT v.label, j.pos, avg(v.features[j.pos]) AS m FROM v, range(1, 785)
 SELECT label, (SELECT count(*) FROM v WHERE v.label = px.label)::BIGINT AS lines, list(m ORDER BY pos) AS mean_pixels
 FROM px GROUP BY label
 """
+
+DIGIT_CSV_REJECTS_SQL = rf"""
+SELECT path, value FROM digit_csv WHERE NOT regexp_full_match(value, '{_NUM}(,{_NUM}){{784}}')
+"""

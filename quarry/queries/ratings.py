@@ -20,7 +20,7 @@ def rating_lines_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lines set aside, with their text."""
+    """(value) of every rating line set aside; its row count is the number of invalid lines."""
     return parsed_ratings(spark, base_dir).invalid
 
 
@@ -95,3 +95,13 @@ SELECT item, count(*)::BIGINT AS ratings, count(DISTINCT "user")::BIGINT AS user
        avg(rating::DOUBLE) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
 FROM {VALID_RATINGS_SQL} GROUP BY item
 """
+
+RATING_LINES_REJECTS_SQL = r"""
+SELECT value FROM (SELECT value, string_split(value, ',') AS f FROM rating_lines) t
+WHERE NOT coalesce(
+  len(f) = 3
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+  AND TRY_CAST(f[1] AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+  AND TRY_CAST(f[2] AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+  AND regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)
+"""

@@ -11,6 +11,7 @@ CASES = [
     (Q.digit_naive_bayes_accuracy, Q.DIGIT_NAIVE_BAYES_ACCURACY_SQL),
     (Q.digit_confusion_matrix, Q.DIGIT_CONFUSION_MATRIX_SQL),
     (Q.digit_mean_image_per_label, Q.DIGIT_MEAN_IMAGE_PER_LABEL_SQL),
+    (Q.invalid_digit_lines, Q.DIGIT_CSV_REJECTS_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ CASES = [
     (Q.rating_lines_validate, Q.RATING_LINES_VALIDATE_SQL),
     (Q.rating_train_test_split, Q.RATING_TRAIN_TEST_SPLIT_SQL),
     (Q.item_rating_stats, Q.ITEM_RATING_STATS_SQL),
+    (Q.invalid_rating_lines, Q.RATING_LINES_REJECTS_SQL),
 ]
 
 

@@ -82,3 +82,15 @@ def test_hand_written_restart(spark, tmp_path):
     batches = spark.read.parquet(out2)
     last = batches.select(F.max("batch_id")).first()[0]
     assert {r.word: r.total for r in batches.where(F.col("batch_id") == last).collect()} == {"b": 2, "c": 1}
+
+
+def test_socket_source_is_declared_without_connecting(spark):
+    from quarry.streaming.sources import socket_lines
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.schema.simpleString() == "struct<value:string>"
+    assert W_line_words_schema(lines) == "struct<word:string>"
+
+
+def W_line_words_schema(lines):
+    from quarry.streaming.wordcount import line_words
+    return line_words(lines).schema.simpleString()
