@@ -93,16 +93,30 @@ def news_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return tfidf_weights(_term_counts(terms), n_docs).select("path", "term", "tf", "weight")
 
 
-def news_keywords_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def keywords(articles: DataFrame, stop_words: list[str], k: int = 10) -> DataFrame:
     """(path, article, rank, term, weight): each article's top-k terms by TF-IDF rounded
-    to 6 places, ties by term."""
-    articles, terms = _inputs(spark, base_dir)
+    to 6 places, ties by term; N counts every article, empty ones included."""
+    terms = kept_terms(articles, stop_words)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
     weights = tfidf_weights(_term_counts(terms), n_docs, round_to=6)
     top = top_terms(weights, ["path"], k)
     return top.select("path", T.basename("path").alias("article"), "rank", "term", "weight")
 
 
+def news_keywords_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top-k keywords of the stored articles (see ``keywords``)."""
+    articles = read_table(spark, base_dir, "news_files")
+    return keywords(articles, stop_list(read_table(spark, base_dir, "stop_words")), k)
+
+
+def keywords_job(spark: SparkSession, articles_path: str, stop_words_path: str, k: int = 10) -> DataFrame:
+    """Keywords of article files: each file matching ``articles_path`` is read whole as
+    one article, and the stop list is a text file with one entry per line."""
+    from quarry.sources.files import scan_text_lines, scan_whole_files
+    articles = scan_whole_files(spark, articles_path)
+    return keywords(articles, stop_list(scan_text_lines(spark, stop_words_path), "value"), k)
+
+
 def news_keywords_hashed(spark: SparkSession, base_dir: str, num_buckets: int = 100_000,
                          k: int = 10) -> DataFrame:
     """(path, rank, bucket, weight): top-k hashed-feature buckets per article.

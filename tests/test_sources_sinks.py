@@ -96,3 +96,41 @@ def test_vector_form_keywords_equal_row_form(spark, small_dir):
     assert vec.keys() == rows.keys()
     for key, (term, weight) in rows.items():
         assert abs(vec[key][1] - weight) < 1e-6
+
+
+def test_keywords_job_reads_whole_files(spark, tmp_path):
+    from quarry.queries import news
+    folder = tmp_path / "news" / "keji"
+    folder.mkdir(parents=True)
+    # made-up articles; the second name holds a space, '+' and '%'
+    (folder / "一.txt").write_text("共同研究，alpha。\r\n共同 的", encoding="utf-8")
+    (folder / "q3+q4 50% 22.txt").write_text("共同 beta beta", encoding="utf-8")
+    (folder / "stop.txt").write_text("的\n。\n", encoding="utf-8")
+    stops = tmp_path / "stop-words.txt"
+    stops.write_text("的\n，\n", encoding="utf-8")
+    got = news.keywords_job(spark, str(tmp_path / "news" / "*" / "*.txt"), str(stops)).collect()
+    by_article = {}
+    for r in got:
+        by_article.setdefault(r.article, []).append((r.rank, r.term, r.weight))
+    # stop.txt is an article too (it counts in N) but keeps no term
+    assert set(by_article) == {"一.txt", "q3+q4 50% 22.txt"}
+    top = sorted(by_article["q3+q4 50% 22.txt"])
+    assert top[0][1] == "beta" and top[0][2] == round(2 * __import__("math").log(4 / 2), 6)
+
+
+def test_idx_to_csv_job_over_binary_files(spark, tmp_path):
+    import struct
+    from quarry.queries.images import idx_to_csv_job
+    folder = tmp_path / "idx"
+    folder.mkdir()
+    pixels = [bytes((i * 7 + j) % 256 for j in range(784)) for i in range(3)]
+    (folder / "train-images-00000.idx3-ubyte").write_bytes(struct.pack(">IIII", 2051, 3, 28, 28) + b"".join(pixels))
+    (folder / "train-labels-00000.idx1-ubyte").write_bytes(struct.pack(">II", 2049, 3) + bytes([4, 0, 9]))
+    (folder / "t10k-labels-00001.idx1-ubyte").write_bytes(struct.pack(">II", 2049, 1) + bytes([1]))
+    out = str(tmp_path / "csv")
+    problems = idx_to_csv_job(spark, str(folder / "*"), out).collect()
+    assert [p.reason for p in problems] == ["label file has no image file"]
+    lines = sorted(l for f in os.listdir(out) if f.startswith("part-")
+                   for l in open(os.path.join(out, f)).read().splitlines())
+    want = sorted(",".join(map(str, [lab] + list(px))) for lab, px in zip([4, 0, 9], pixels))
+    assert lines == want
