@@ -194,3 +194,17 @@ def news_keywords_vector_form(spark: SparkSession, base_dir: str, k: int = 10) -
     from quarry.operators.tfidf import vector_tfidf_top_terms
     _, terms = _inputs(spark, base_dir)
     return vector_tfidf_top_terms(terms, "path", "terms", k, vocab_size=VOCABULARY_CAP)
+
+NEWS_SEGMENTED_TERMS_SQL = r"""
+WITH runs AS (
+  SELECT path, regexp_extract_all(content, '\p{Han}+|[\p{Latin}\p{Nd}]+') AS rs FROM news_files),
+r AS (SELECT path, unnest(rs) AS run, unnest(range(len(rs))) AS ri FROM runs),
+t AS (
+  SELECT path, ri, run,
+         unnest(CASE WHEN length(run) >= 2 AND regexp_matches(run, '^\p{Han}')
+                     THEN range(1, length(run)) ELSE [0] END) AS ti
+  FROM r),
+terms AS (SELECT path, ri, ti, CASE WHEN ti = 0 THEN run ELSE substring(run, ti, 2) END AS term FROM t),
+kept AS (SELECT * FROM terms WHERE term NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL))
+SELECT path, (row_number() OVER (PARTITION BY path ORDER BY ri, ti) - 1)::INTEGER AS pos, term FROM kept
+"""
