@@ -44,7 +44,6 @@ def test_vocabulary_order_and_cap(spark, small_dir):
 
 
 def test_hand_written_segmentation(spark):
-    from pyspark.sql import functions as F
     from quarry.functions.text import han_latin_terms
     df = spark.createDataFrame([("盧载埅，陌？峆 hend 鐗驎。a1b2 x 啊",), ("",), ("，。",), ("中a",)], "c string")
     got = [r[0] for r in df.select(han_latin_terms("c")).collect()]

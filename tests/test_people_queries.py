@@ -50,7 +50,6 @@ def test_people_schema_on_tables(spark, small_dir):
 
 
 def test_quantiles_within_rank_error(spark, odd_dir):
-    import duckdb
     vals = sorted(r.salary for r in Q.salary_records(spark, odd_dir).valid.collect() if r.salary is not None)
     row = Q.salary_quantiles_estimate(spark, odd_dir).collect()[0]
     n = len(vals)

@@ -1,6 +1,5 @@
 import math
 
-import duckdb
 import numpy as np
 
 from quarry.queries import clustering as C

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import wordcount
 from quarry.sources import files
 
 

@@ -22,7 +22,6 @@ def test_decode_matches_python(spark, odd_dir):
 
 def _python_totals(base):
     import duckdb
-    import re
     from collections import Counter
     from tests.bruteforce import jvm_split
     c = Counter()
