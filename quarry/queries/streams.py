@@ -31,10 +31,11 @@ def kafka_value_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.topic_text(read_table(spark, base_dir, "topic_records"))
 
 
-def _run_totals(spark: SparkSession, words: DataFrame, purpose: str, mode: str, snapshot_rows: int = 0):
+def _run_totals(spark: SparkSession, words: DataFrame, purpose: str, mode: str, snapshot_rows: int = 0,
+                show_rows: int = 0):
     folder = scratch_folder(spark, purpose)
     query = W.start_totals(W.running_totals(words), f"{folder}/sink", f"{folder}/checkpoint",
-                           mode=mode, available_now=True, snapshot_rows=snapshot_rows)
+                           mode=mode, available_now=True, snapshot_rows=snapshot_rows, show_rows=show_rows)
     W.run_to_end(query)
     return folder
 
@@ -69,8 +70,9 @@ def stream_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def socket_running_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(word, total) over text lines cut at single spaces, empty lines kept."""
-    folder = _run_totals(spark, W.line_words(_lines(spark, base_dir)), "line-totals", "complete")
+    """(word, total) over text lines cut at single spaces, empty lines kept; the first ten
+    rows of the state are logged after every batch."""
+    folder = _run_totals(spark, W.line_words(_lines(spark, base_dir)), "line-totals", "complete", show_rows=10)
     return W.latest_snapshot(spark, f"{folder}/sink")
 
 

@@ -12,6 +12,8 @@ re-run batch overwrites its own folder, which keeps the sink idempotent.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions import text as T
 
 DEFAULT_TRIGGER = "5 seconds"
+LOG = logging.getLogger("quarry.streaming")
 
 
 def topic_text(records: DataFrame) -> DataFrame:
@@ -50,7 +53,9 @@ def _writer(folder: str, show_rows: int = 0, snapshot_rows: int = 0):
             ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("word"))))
             ranked.write.mode("overwrite").parquet(f"{folder}_snapshots/batch_id={batch_id}")
         if show_rows:
-            batch.show(show_rows, truncate=False)
+            first = batch.limit(show_rows).collect()
+            LOG.info("batch %d, first %d rows of the state: %s", batch_id, len(first),
+                     ", ".join(f"({r['word']},{r['total']})" for r in first))
     return write
 
 
@@ -60,9 +65,9 @@ def start_totals(totals: DataFrame, sink_folder: str, checkpoint: str, mode: str
     """Start writing ``totals`` to ``sink_folder``.
 
     ``trigger`` is the micro-batch interval; ``available_now`` instead processes
-    what is available and stops.  ``show_rows`` prints the first rows of each
-    batch's output, ``snapshot_rows`` also keeps the top rows of each batch in
-    ``<sink_folder>_snapshots``.
+    what is available and stops.  ``show_rows`` logs the first rows of each
+    batch's output (logger ``quarry.streaming``), ``snapshot_rows`` also keeps the
+    top rows of each batch in ``<sink_folder>_snapshots``.
     """
     writer = (totals.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint)
