@@ -51,9 +51,15 @@ def split_whitespace_runs(value) -> Column:
     return split_like_jvm(value, WHITESPACE_CLASS + "+", WHITESPACE_CHARS)
 
 
+def whitespace_split(value) -> Column:
+    """Tokens between runs of whitespace, with the empty ones a leading or trailing run
+    leaves; callers that explode the array drop those with a filter."""
+    return F.split(_as_col(value), WHITESPACE_CLASS + "+")
+
+
 def whitespace_words(value) -> Column:
     """Non-empty tokens between runs of whitespace."""
-    return F.filter(F.split(_as_col(value), WHITESPACE_CLASS + "+"), lambda t: t != "")
+    return F.filter(whitespace_split(value), lambda t: t != "")
 
 
 def lowercase_tokens(value) -> Column:

@@ -15,9 +15,15 @@ from quarry.plans.ranking import top_k_per_group
 
 
 def count_tokens(lines: DataFrame, tokens: Column, keys: tuple[str, ...] = (),
-                 word_col: str = "word", count_col: str = "cnt") -> DataFrame:
-    """One row per (keys, token) with the token's number of occurrences."""
+                 word_col: str = "word", count_col: str = "cnt", drop_empty: bool = False) -> DataFrame:
+    """One row per (keys, token) with the token's number of occurrences.
+
+    With ``drop_empty`` empty tokens are removed after the explode by a plain
+    filter, which stays in generated code (a lambda over the array would not).
+    """
     exploded = lines.select(*keys, F.explode(tokens).alias(word_col))
+    if drop_empty:
+        exploded = exploded.where(F.col(word_col) != "")
     return exploded.groupBy(*keys, word_col).agg(F.count(F.lit(1)).alias(count_col))
 
 
@@ -43,12 +49,12 @@ def save_counts_as_text(counts: DataFrame, path: str, word_col: str = "word",
 
 def whitespace_word_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """(word, cnt) over non-empty tokens between whitespace runs."""
-    return count_tokens(lines, T.whitespace_words(value_col))
+    return count_tokens(lines, T.whitespace_split(value_col), drop_empty=True)
 
 
 def word_count_per_key(lines: DataFrame, key: str = "path", value_col: str = "value") -> DataFrame:
     """(key, word, cnt): whitespace word counts of each file (or other key) separately."""
-    return count_tokens(lines, T.whitespace_words(value_col), keys=(key,))
+    return count_tokens(lines, T.whitespace_split(value_col), keys=(key,), drop_empty=True)
 
 
 def top_words_per_key(lines: DataFrame, key: str = "path", k: int = 10,

@@ -57,8 +57,8 @@ def lowercase_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_words_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: approximate number of distinct whitespace-separated words."""
-    words = _lines(spark, base_dir).select(F.explode(T.whitespace_words("value")).alias("word"))
-    return sketches.distinct_estimate(words, "word", relative_sd=0.01)
+    words = _lines(spark, base_dir).select(F.explode(T.whitespace_split("value")).alias("word"))
+    return sketches.distinct_estimate(words.where(F.col("word") != ""), "word", relative_sd=0.01)
 
 
 def frequent_words_estimate(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
@@ -92,7 +92,7 @@ def english_keywords_per_file(spark: SparkSession, base_dir: str, k: int = 10) -
     stop words removed, N the number of distinct files, weights rounded to 6 places."""
     lines = _lines(spark, base_dir)
     stops = read_table(spark, base_dir, "stop_words").select(F.col("word").alias("term")).distinct()
-    terms = exploded_terms(lines, ["path"], T.lowercase_words("value"))
+    terms = exploded_terms(lines, ["path"], T.whitespace_split(F.lower("value"))).where(F.col("term") != "")
     tf = term_frequencies(terms, ["path"]).join(bounded_broadcast(stops), "term", "left_anti")
     n_docs = lines.select(F.count_distinct("path")).scalar()
     weights = tfidf_weights(tf, n_docs, round_to=6)

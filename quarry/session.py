@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -19,12 +20,21 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with adaptive execution on; ``conf`` overrides the defaults."""
+                  conf: dict[str, str] | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """Return a session with adaptive execution on; ``conf`` overrides the defaults.
+
+    ``shuffle_partitions`` is the number of partitions a shuffle starts with; adaptive
+    execution then merges small ones towards 256 MB.  For very large inputs, start
+    high (input bytes / 256 MB) so that no reducer receives more than it can hold:
+    merging is automatic, splitting is only done for skewed joins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
