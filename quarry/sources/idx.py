@@ -7,16 +7,20 @@ and shard number.  A pair is valid when both files exist, the image header is
 with exactly ``8 + n`` bytes.
 
 Headers are read with binary column functions; each image becomes one row through
-``posexplode`` of per-image byte slices, and pixels are unsigned bytes decoded
-through ISO-8859-1, where every byte maps to the code point of equal value.
+``posexplode`` of per-image byte slices (slicing a binary value copies only the
+slice).  Pixel bytes become integers in an Arrow-batched pandas UDF with
+``numpy.frombuffer``, one vectorised call per image instead of 784 lookups.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 IMAGE_MAGIC, LABEL_MAGIC = 2051, 2049
 ROWS = COLS = 28
@@ -39,10 +43,15 @@ def _u32(content: Column, offset: int) -> Column:
     return F.conv(F.hex(F.substring(content, offset + 1, 4)), 16, 10).cast("bigint")
 
 
-def _byte_values(raw: Column) -> Column:
+@F.pandas_udf(ArrayType(IntegerType()))
+def byte_values(raw: pd.Series) -> pd.Series:
     """array<int> of the unsigned values of a binary column."""
-    text = F.decode(raw, "ISO-8859-1")
-    return F.transform(F.sequence(F.lit(1), F.length(raw)), lambda k: F.ascii(F.substring(text, k, 1)))
+    return raw.map(lambda b: None if b is None else np.frombuffer(b, dtype=np.uint8).astype(np.int32))
+
+
+def _unsigned_byte(raw: Column) -> Column:
+    """The value 0..255 of a one-byte binary."""
+    return F.conv(F.hex(raw), 16, 10).cast("int")
 
 
 def read_idx_pairs(files: DataFrame, spread: bool = True) -> IdxImages:
@@ -100,11 +109,12 @@ def read_idx_pairs(files: DataFrame, spread: bool = True) -> IdxImages:
         F.col("image_path").alias("path"), "kind",
         F.when(F.col("n_images") > 0, F.transform(idx, lambda i: F.struct(
             F.substring(F.col("image_content"), i * IMAGE_BYTES + 17, IMAGE_BYTES).alias("pixel_bytes"),
-            F.ascii(F.substring(F.decode(F.col("label_content"), "ISO-8859-1"), i + 9, 1)).alias("label"))))
+            F.substring(F.col("label_content"), i + 9, 1).alias("label_byte"))))
          .otherwise(F.array()).alias("items"))
     rows = slices.select("path", "kind", F.posexplode("items").alias("image_index", "item"))
     table = rows.select("path", F.col("image_index").cast("int"), "kind",
-                        F.col("item.label").cast("int").alias("label"), F.col("item.pixel_bytes").alias("pixel_bytes"))
+                        _unsigned_byte(F.col("item.label_byte")).alias("label"),
+                        F.col("item.pixel_bytes").alias("pixel_bytes"))
     if spread:
         table = table.repartition("path", "image_index")
     return IdxImages(table, problems)
@@ -112,4 +122,4 @@ def read_idx_pairs(files: DataFrame, spread: bool = True) -> IdxImages:
 
 def with_pixels(images: DataFrame) -> DataFrame:
     """Replace ``pixel_bytes`` by ``pixels``: 784 ints 0..255, row-major."""
-    return images.withColumn("pixels", _byte_values(F.col("pixel_bytes"))).drop("pixel_bytes")
+    return images.withColumn("pixels", byte_values(F.col("pixel_bytes"))).drop("pixel_bytes")
