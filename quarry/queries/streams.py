@@ -95,3 +95,30 @@ GROUP BY word
 """
 
 SOCKET_LINES_INGEST_SQL = "SELECT value FROM corpus_lines"
+
+
+# --- long-running jobs over live sources ---------------------------------------------------
+
+def topic_word_totals_job(spark: SparkSession, brokers: str, topic: str, sink_folder: str,
+                          checkpoint: str, mode: str = "complete", trigger: str = W.DEFAULT_TRIGGER,
+                          show_rows: int = 10):
+    """Start the running word count over a Kafka topic and return the streaming query.
+
+    Every ``trigger`` interval the totals are written to ``sink_folder`` (one folder per
+    micro-batch: the full state in ``complete`` mode, the changed words in ``update``
+    mode) and the first ``show_rows`` rows are logged.  Offsets and state live in
+    ``checkpoint``; restarting with the same folder resumes the totals.
+    """
+    words = W.topic_words(S.kafka_records(spark, brokers, topic))
+    return W.start_totals(W.running_totals(words), sink_folder, checkpoint, mode=mode, trigger=trigger,
+                          show_rows=show_rows)
+
+
+def socket_word_totals_job(spark: SparkSession, host: str, port: int, sink_folder: str,
+                           checkpoint: str, mode: str = "complete", trigger: str = W.DEFAULT_TRIGGER,
+                           show_rows: int = 10):
+    """Start the running single-space word count over lines from a socket.  State is
+    checkpointed, but lines sent while the query is down cannot be replayed."""
+    words = W.line_words(S.socket_lines(spark, host, port))
+    return W.start_totals(W.running_totals(words), sink_folder, checkpoint, mode=mode, trigger=trigger,
+                          show_rows=show_rows)
