@@ -70,8 +70,8 @@ def digit_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def digit_forest_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forest regression fitted on the test lines and scored on them, as the original
-    program does; ``operators.learners.forest_regressor`` takes any two tables."""
+    """Forest regression fitted on the test lines and scored on those same lines;
+    ``operators.learners.forest_regressor`` takes any training and scoring tables."""
     _, test = _train_test(spark, base_dir)
     return L.forest_regressor(test, test)
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, returned as a signed 32-bit integer."""
+    """Plain MurmurHash3 x86 32-bit, returned as a signed 32-bit integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4 * 4
