@@ -128,3 +128,11 @@ def cluster_summary(points: DataFrame, assignments: DataFrame, dims: int) -> Dat
     cost = (members.join(F.broadcast(centres.select("cluster", "centre")), "cluster")
                    .groupBy("cluster").agg(F.sum(dist).alias("cost")))
     return centres.join(cost, "cluster").select(F.col("cluster").cast("int"), "points", "centre", "cost")
+
+
+def regression_error(predictions: DataFrame) -> DataFrame:
+    """(tested, rmse, label_sd): root mean squared error and the labels' population
+    standard deviation, the error of always predicting the mean."""
+    err = F.col("prediction") - F.col("label")
+    return predictions.agg(F.count(F.lit(1)).alias("tested"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                           F.stddev_pop("label").alias("label_sd"))

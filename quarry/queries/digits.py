@@ -141,3 +141,23 @@ FROM px GROUP BY label
 DIGIT_CSV_REJECTS_SQL = rf"""
 SELECT path, value FROM digit_csv WHERE NOT regexp_full_match(value, '{_NUM}(,{_NUM}){{784}}')
 """
+
+
+def digit_tree_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(tested, accuracy) of the classification tree on the test lines."""
+    return L.accuracy(digit_tree_classifier(spark, base_dir))
+
+
+def digit_forest_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(tested, accuracy) of the random forest classifier on the test lines."""
+    return L.accuracy(digit_forest_classifier(spark, base_dir))
+
+
+def digit_tree_regressor_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(tested, rmse, label_sd) of the regression tree on the test lines."""
+    return L.regression_error(digit_tree_regressor(spark, base_dir))
+
+
+def digit_forest_regressor_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(tested, rmse, label_sd) of the forest regressor on the lines it was fitted on."""
+    return L.regression_error(digit_forest_regressor(spark, base_dir))

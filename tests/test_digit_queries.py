@@ -61,3 +61,11 @@ def test_regressors_learn(spark):
     big_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert _rmse_ratio(Q.digit_tree_regressor(spark, big_dir).collect()) < 0.8
     assert _rmse_ratio(Q.digit_forest_regressor(spark, big_dir).collect()) < 0.7
+
+
+def test_evaluation_rows_agree_with_predictions(spark, mid_dir):
+    acc = Q.digit_tree_accuracy(spark, mid_dir).first()
+    assert acc.tested == len(Q.digit_tree_classifier(spark, mid_dir).collect())
+    assert abs(acc.accuracy - _accuracy(Q.digit_tree_classifier(spark, mid_dir).collect())) < 1e-12
+    err = Q.digit_forest_regressor_rmse(spark, mid_dir).first()
+    assert abs(err.rmse / err.label_sd - _rmse_ratio(Q.digit_forest_regressor(spark, mid_dir).collect())) < 1e-9
