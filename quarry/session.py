@@ -19,19 +19,30 @@ DEFAULT_CONF = {
 }
 
 
+ROCKSDB_STATE = {
+    # Keeps streaming state in RocksDB on local disk with changelog checkpoints, so a
+    # large vocabulary of running totals does not have to fit in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "quarry", master: str | None = None,
-                  conf: dict[str, str] | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, shuffle_partitions: int | None = None,
+                  large_state: bool = False) -> SparkSession:
     """Return a session with adaptive execution on; ``conf`` overrides the defaults.
 
     ``shuffle_partitions`` is the number of partitions a shuffle starts with; adaptive
     execution then merges small ones towards 256 MB.  For very large inputs, start
     high (input bytes / 256 MB) so that no reducer receives more than it can hold:
-    merging is automatic, splitting is only done for skewed joins.
+    merging is automatic, splitting is only done for skewed joins.  ``large_state``
+    selects the RocksDB state store for streaming queries.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {**DEFAULT_CONF, **(conf or {})}
+    settings = {**DEFAULT_CONF, **(ROCKSDB_STATE if large_state else {}), **(conf or {})}
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in settings.items():

@@ -93,3 +93,25 @@ def test_socket_source_is_declared_without_connecting(spark):
 def W_line_words_schema(lines):
     from quarry.streaming.wordcount import line_words
     return line_words(lines).schema.simpleString()
+
+
+def test_totals_with_rocksdb_state(spark, tmp_path):
+    from quarry.session import ROCKSDB_STATE
+    from quarry.streaming import sources as S
+    from quarry.streaming import wordcount as W
+    landing = tmp_path / "landing"
+    spark.createDataFrame([("a b a",), ("b",)], "value string").write.parquet(str(landing / "one"))
+    previous = {k: spark.conf.get(k, None) for k in ROCKSDB_STATE}
+    try:
+        for k, v in ROCKSDB_STATE.items():
+            spark.conf.set(k, v)
+        stream = S.landed_files(spark, str(landing) + "/*", "value string")
+        out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+        W.run_to_end(W.start_totals(W.running_totals(W.line_words(stream)), out, ckpt, available_now=True))
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert {r.word: r.total for r in W.latest_snapshot(spark, out).collect()} == {"a": 2, "b": 2}
