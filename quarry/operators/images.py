@@ -57,9 +57,16 @@ def png_of_pixels(pixels: pd.Series) -> pd.Series:
     return pixels.map(lambda p: encode_png(p))
 
 
-def render_png(images: DataFrame, pixels_col: str = "pixels") -> DataFrame:
-    """Add ``png``: the image as a 28 by 28 PNG in packed-RGB colours."""
-    return images.withColumn("png", png_of_pixels(F.col(pixels_col)))
+@F.pandas_udf(BinaryType())
+def grey_png_of_pixels(pixels: pd.Series) -> pd.Series:
+    return pixels.map(lambda p: encode_png(p, packed_rgb=False))
+
+
+def render_png(images: DataFrame, pixels_col: str = "pixels", greyscale: bool = False) -> DataFrame:
+    """Add ``png``: the image as a 28 by 28 PNG, in packed-RGB colours (blue on black)
+    or, with ``greyscale``, as grey levels."""
+    encoder = grey_png_of_pixels if greyscale else png_of_pixels
+    return images.withColumn("png", encoder(F.col(pixels_col)))
 
 
 def decode_png(data: bytes):

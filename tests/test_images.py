@@ -74,3 +74,26 @@ def test_png_of_asymmetric_image():
     px[28 * 3] = 255
     w, h, colour, rows = decode_png(encode_png(px))
     assert rows[0][3 * 5 + 2] == 200 and rows[3][2] == 255 and rows[0][2] == 0
+
+
+def test_png_decoded_by_spark_image_source(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from quarry.operators.images import render_png
+    table = Q.idx_image_table(spark, small_dir).orderBy("path", "image_index").limit(3)
+    rows = render_png(table).collect()
+    grey = render_png(table, greyscale=True).collect()
+    for i, (r, g) in enumerate(zip(rows, grey)):
+        (tmp_path / f"rgb-{i}.png").write_bytes(bytes(r.png))
+        (tmp_path / f"grey-{i}.png").write_bytes(bytes(g.png))
+    images = spark.read.format("image").load(str(tmp_path)).select(
+        F.col("image.origin").alias("origin"), "image.height", "image.width", "image.nChannels", "image.data")
+    decoded = {r.origin.rsplit("/", 1)[-1]: r for r in images.collect()}
+    for i, r in enumerate(rows):
+        px = list(r.pixels)
+        rgb = decoded[f"rgb-{i}.png"]
+        assert (rgb.height, rgb.width, rgb.nChannels) == (28, 28, 3)
+        data = bytes(rgb.data)  # stored as B, G, R per pixel
+        assert [data[3 * k] for k in range(784)] == px
+        assert all(data[3 * k + 1] == 0 and data[3 * k + 2] == 0 for k in range(784))
+        g = decoded[f"grey-{i}.png"]
+        assert g.nChannels == 1 and list(bytes(g.data)) == px
