@@ -47,7 +47,7 @@ def test_join_on_a_hot_id_with_skew_splitting(spark):
         final = joined._jdf.queryExecution().executedPlan().toString()
     counts = {r.id: r.n for r in rows}
     assert counts[0] == 10000 * 3
-    assert sum(counts.values()) == 1000 * 3 + 2000
+    assert sum(counts.values()) == 10000 * 3 + 20000
     assert "SortMergeJoin" in plan or "SortMergeJoin" in final
 
 
