@@ -41,14 +41,14 @@ def test_join_on_a_hot_id_with_skew_splitting(spark):
               "spark.sql.shuffle.partitions": "8"}
     with _conf(spark, forced):
         joined = p.join(s.withColumnRenamed("name", "salary_name"), "id")
-        rows = joined.groupBy("id").agg(F.count(F.lit(1)).alias("n")).collect()
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-        joined.count()
+        rows = joined.collect()
         final = joined._jdf.queryExecution().executedPlan().toString()
-    counts = {r.id: r.n for r in rows}
+    counts = {}
+    for r in rows:
+        counts[r.id] = counts.get(r.id, 0) + 1
     assert counts[0] == 10000 * 3
     assert sum(counts.values()) == 10000 * 3 + 20000
-    assert "SortMergeJoin" in plan or "SortMergeJoin" in final
+    assert "SortMergeJoin(skew=true)" in final
 
 
 def test_top_words_of_a_hot_file(spark):
