@@ -90,8 +90,8 @@ def parse_ratings(lines: DataFrame, value_col: str = "value") -> Parsed:
     rating = F.when(rating_text.rlike(f"^{_DECIMAL}$"), rating_text.cast("double"))
     typed = lines.select(value_col, F.size(fields).alias("_n"), user.alias("user"), item.alias("item"),
                          rating.alias("_r"))
-    ok = ((F.col("_n") == 3) & F.col("user").isNotNull() & F.col("item").isNotNull()
-          & F.col("_r").isNotNull())
+    ok = F.coalesce((F.col("_n") == 3) & F.col("user").isNotNull() & F.col("item").isNotNull()
+                    & F.col("_r").isNotNull(), F.lit(False))
     valid = typed.where(ok).select("user", "item", F.col("_r").cast("float").alias("rating"))
     invalid = typed.where(~ok).select(value_col)
     return Parsed(valid, invalid)
@@ -114,7 +114,7 @@ def parse_labeled_csv(lines: DataFrame, width: int = PIXELS, value_col: str = "v
     fields = F.split(F.col(value_col), ",", -1)
     charset_ok = F.col(value_col).rlike("^[0-9+. \\t,-]+$")
     fields_ok = F.forall(fields, lambda x: x.rlike(_NUMBER_FIELD))
-    ok = charset_ok & (F.size(fields) == width + 1) & fields_ok
+    ok = F.coalesce(charset_ok & (F.size(fields) == width + 1) & fields_ok, F.lit(False))
     typed = lines.select(*keep, value_col, ok.alias("_ok"))
     numbers = F.transform(F.split(F.col(value_col), ",", -1), lambda x: F.trim(x, F.lit(" \t")).cast("double"))
     valid = (typed.where("_ok")

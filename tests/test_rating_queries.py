@@ -69,3 +69,11 @@ def test_top10_per_user(spark, small_dir):
         assert [k for k, _ in items] == list(range(1, len(items) + 1)) and len(items) <= 10
         scores = [s for _, s in items]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_null_lines_are_set_aside(spark):
+    from quarry.sources.records import parse_labeled_csv, parse_ratings
+    ratings = parse_ratings(spark.createDataFrame([(None,), ("1,2,3.0",)], "value string"))
+    assert ratings.valid.count() == 1 and ratings.invalid.count() == 1
+    digits = parse_labeled_csv(spark.createDataFrame([("x", None)], "path string, value string"))
+    assert digits.valid.count() == 0 and digits.invalid.count() == 1
