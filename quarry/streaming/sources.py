@@ -19,7 +19,12 @@ def kafka_records(spark: SparkSession, brokers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
+    return kafka_columns(reader.load())
+
+
+def kafka_columns(raw: DataFrame) -> DataFrame:
+    """The Kafka source's columns (key, value, topic, partition, offset, timestamp, ...)
+    renamed to (topic_partition, record_offset, ts, key, value)."""
     return raw.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("record_offset"),
                       F.col("timestamp").alias("ts"), "key", "value")
 

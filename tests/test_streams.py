@@ -115,3 +115,21 @@ def test_totals_with_rocksdb_state(spark, tmp_path):
             else:
                 spark.conf.set(k, v)
     assert {r.word: r.total for r in W.latest_snapshot(spark, out).collect()} == {"a": 2, "b": 2}
+
+
+def test_kafka_columns_feed_the_word_count(spark):
+    import datetime
+    from quarry.streaming.sources import kafka_columns
+    from quarry.streaming.wordcount import running_totals, topic_text, topic_words
+    # made-up records in the Kafka source's schema; one value holds an invalid byte
+    raw = spark.createDataFrame(
+        [(b"k", b"a  b\ta", "t", 0, 0, datetime.datetime(2026, 11, 1), 0),
+         (None, b" c\xff", "t", 1, 5, datetime.datetime(2026, 11, 2), 0),
+         (None, None, "t", 1, 6, datetime.datetime(2026, 11, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    records = kafka_columns(raw)
+    assert records.columns == ["topic_partition", "record_offset", "ts", "key", "value"]
+    texts = {(r.topic_partition, r.record_offset): r.text for r in topic_text(records).collect()}
+    assert texts == {(0, 0): "a  b\ta", (1, 5): " c�", (1, 6): None}
+    totals = {r.word: r.total for r in running_totals(topic_words(records)).collect()}
+    assert totals == {"a": 2, "b": 1, "": 1, "c�": 1}
