@@ -41,7 +41,7 @@ def kept_terms(articles: DataFrame, stop_words: list[str], content_col: str = "c
 
 def _inputs(spark: SparkSession, base_dir: str):
     articles = read_table(spark, base_dir, "news_files")
-    stops = stop_list(read_table(spark, base_dir, "stop_words"))
+    stops = stop_list(read_table(spark, base_dir, "stop_words", min_partitions=1))
     return articles, kept_terms(articles, stops)
 
 
@@ -106,7 +106,7 @@ def keywords(articles: DataFrame, stop_words: list[str], k: int = 10) -> DataFra
 def news_keywords_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Top-k keywords of the stored articles (see ``keywords``)."""
     articles = read_table(spark, base_dir, "news_files")
-    return keywords(articles, stop_list(read_table(spark, base_dir, "stop_words")), k)
+    return keywords(articles, stop_list(read_table(spark, base_dir, "stop_words", min_partitions=1)), k)
 
 
 def keywords_job(spark: SparkSession, articles_path: str, stop_words_path: str, k: int = 10) -> DataFrame:

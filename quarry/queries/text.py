@@ -47,7 +47,7 @@ def top_words_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
 def stop_filtered_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """(word, cnt) after removing exact stop-list matches."""
     return wordcount.stop_filtered_word_count(_lines(spark, base_dir).select("value"),
-                                              read_table(spark, base_dir, "stop_words"))
+                                              read_table(spark, base_dir, "stop_words", min_partitions=1))
 
 
 def lowercase_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def english_keywords_per_file(spark: SparkSession, base_dir: str, k: int = 10) -
     """(path, rank, term, weight): each file's top-k lower-cased terms by TF-IDF,
     stop words removed, N the number of distinct files, weights rounded to 6 places."""
     lines = _lines(spark, base_dir)
-    stops = read_table(spark, base_dir, "stop_words").select(F.col("word").alias("term")).distinct()
+    stops = read_table(spark, base_dir, "stop_words", min_partitions=1).select(F.col("word").alias("term")).distinct()
     terms = exploded_terms(lines, ["path"], T.whitespace_split(F.lower("value"))).where(F.col("term") != "")
     tf = term_frequencies(terms, ["path"]).join(bounded_broadcast(stops), "term", "left_anti")
     n_docs = lines.select(F.count_distinct("path")).scalar()
