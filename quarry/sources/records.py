@@ -3,7 +3,7 @@
 Each parser returns ``Parsed(valid, invalid)``: two lazy DataFrames over the same
 input, so a job can write the quarantine next to its result without a second
 parser.  Validation is a column expression (regular expressions, JSON parsing to
-a variant), so it runs in generated code with no Python on the executors.
+a variant), so it runs inside the JVM with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -48,14 +48,16 @@ def json_field(v: Column, name: str, kind: str) -> Column:
 def json_objects(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """(objects with a variant column ``v``, malformed lines).
 
-    Empty lines are neither.  A line is an object when it parses as JSON, its value
-    is an object, and nothing but whitespace follows the closing brace.
+    Empty lines are neither.  A line is an object when it parses as JSON and, apart
+    from surrounding whitespace, starts with '{' and ends with '}': a parsed value
+    that starts with a brace is an object, and the end check rejects text after it.
     """
     value = F.col(value_col)
     parsed = lines.where(value != "").withColumn("v", F.try_parse_json(value))
+    blank = F.lit(WHITESPACE_CHARS)
     ok = (F.col("v").isNotNull()
-          & _variant_kind(F.col("v")).startswith("OBJECT")
-          & F.rtrim(value, F.lit(WHITESPACE_CHARS)).endswith("}"))
+          & F.ltrim(value, blank).startswith("{")
+          & F.rtrim(value, blank).endswith("}"))
     return parsed.where(ok), parsed.where(~ok | ok.isNull()).select(value_col)
 
 
