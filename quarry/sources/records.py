@@ -102,7 +102,6 @@ def parse_ratings(lines: DataFrame, value_col: str = "value") -> Parsed:
 # --- labelled digit images: label,p1,...,p784 ----------------------------------------------
 
 PIXELS = 784
-_NUMBER_FIELD = f"^[ \\t]*{_DECIMAL}[ \\t]*$"
 
 
 def parse_labeled_csv(lines: DataFrame, width: int = PIXELS, value_col: str = "value",
@@ -111,14 +110,16 @@ def parse_labeled_csv(lines: DataFrame, width: int = PIXELS, value_col: str = "v
 
     A line is valid when it has exactly ``width + 1`` comma-separated fields and each
     is a finite decimal number (surrounding spaces allowed).  A character-class test
-    on the whole line rejects most bad lines cheaply before the per-field check.
+    on the whole line admits only digits, signs, points, spaces, tabs and commas, so
+    exponents, ``NaN`` and ``Infinity`` are out; within that alphabet a field is a
+    decimal number exactly when it casts to a finite double.
     """
     fields = F.split(F.col(value_col), ",", -1)
+    numbers = F.transform(fields, lambda x: F.trim(x, F.lit(" \t")).try_cast("double"))
     charset_ok = F.col(value_col).rlike("^[0-9+. \\t,-]+$")
-    fields_ok = F.forall(fields, lambda x: x.rlike(_NUMBER_FIELD))
-    ok = F.coalesce(charset_ok & (F.size(fields) == width + 1) & fields_ok, F.lit(False))
+    finite = F.forall(numbers, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    ok = F.coalesce(charset_ok & (F.size(fields) == width + 1) & finite, F.lit(False))
     typed = lines.select(*keep, value_col, ok.alias("_ok"))
-    numbers = F.transform(F.split(F.col(value_col), ",", -1), lambda x: F.trim(x, F.lit(" \t")).cast("double"))
     valid = (typed.where("_ok")
                   .select(*keep, numbers[0].alias("label"), F.slice(numbers, 2, width).alias("features")))
     invalid = typed.where(~F.col("_ok")).select(*keep, value_col)

@@ -29,11 +29,14 @@ def test_hand_written_lines(spark):
     rows = [("a/train/x.csv", good), ("a/test/y.csv", spaced), ("a/train/x.csv", ""),
             ("a/train/x.csv", good[:-4]), ("a/train/x.csv", good + ",1"), ("a/train/x.csv", good.replace("256", "x")),
             ("a/train/x.csv", good.replace("256", ""))]
+    rows += [("a/train/x.csv", good.replace("256", bad)) for bad in ["1.2.3", ".", "+", "-", "1e5", "NaN", "9" * 400]]
+    rows += [("a/train/x.csv", good.replace("256", fine)) for fine in ["1.", ".5", "-0", "+7"]]
     parsed = parse_labeled_csv(spark.createDataFrame(rows, "path string, value string"))
     valid = parsed.valid.collect()
-    assert sorted(r.label for r in valid) == [1.0, 3.0]
+    assert sorted(r.label for r in valid) == [1.0, 3.0, 3.0, 3.0, 3.0, 3.0]
+    assert sorted(r.features[-1] for r in valid if r.label == 3.0) == [-0.0, 0.5, 1.0, 7.0, 256.0]
     assert all(len(r.features) == 784 for r in valid)
-    assert parsed.invalid.count() == 5
+    assert parsed.invalid.count() == 12
 
 
 def _accuracy(rows):
