@@ -39,3 +39,12 @@ def kmeans_cluster_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """(cluster, points, centre, cost) of the three clusters."""
     points = _points(spark, base_dir).valid
     return L.cluster_summary(points, L.kmeans_assign(points, k=3, seed=1), DIMENSIONS)
+
+
+# --- SQL stating the same results (DuckDB) -------------------------------------------------
+
+CLUSTER_POINT_REJECTS_SQL = """
+SELECT point_id, features FROM cluster_points
+WHERE NOT coalesce(len(features) = 3
+                   AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND NOT isnan(x))), false)
+"""
