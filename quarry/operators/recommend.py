@@ -43,6 +43,7 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
 class AlsResult(NamedTuple):
     model: ALSModel
     offset: float         # training mean added back to every factor-model score
+    predicted: DataFrame  # every test row, prediction NaN for an unseen user or item
     scored: DataFrame     # test rows whose user and item were both seen in training
     dropped: DataFrame    # test rows with an unseen user or item
 
@@ -70,7 +71,7 @@ def als_fit_predict(train: DataFrame, test: DataFrame, rank: int = 10, reg_param
     unseen = F.isnan("prediction")
     scored = predicted.where(~unseen).select("user", "item", "rating", "prediction")
     dropped = predicted.where(unseen).select("user", "item", "rating")
-    return AlsResult(model, offset, scored, dropped)
+    return AlsResult(model, offset, predicted, scored, dropped)
 
 
 def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction") -> Column:
@@ -78,6 +79,17 @@ def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "predi
     return F.sqrt(F.avg(err * err))
 
 
+def held_out_error(predicted: DataFrame) -> DataFrame:
+    """(scored, dropped, rmse) in one pass over the predictions: rows with a NaN
+    prediction (unseen user or item) are counted as dropped and left out of the error."""
+    seen = ~F.isnan("prediction")
+    err = F.col("prediction").cast("double") - F.col("rating").cast("double")
+    return predicted.agg(
+        F.count(F.when(seen, F.lit(1))).alias("scored"),
+        F.count(F.when(~seen, F.lit(1))).alias("dropped"),
+        F.sqrt(F.avg(F.when(seen, err * err))).alias("rmse"))
+
+
 def top_items_per_user(model: ALSModel, k: int = 10, offset: float = 0.0) -> DataFrame:
     """(user, rank, item, score): each training user's k highest predicted items.
 

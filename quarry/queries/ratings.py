@@ -58,10 +58,7 @@ def als_rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def als_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: scored and dropped held-out lines, and the RMSE over the scored ones."""
-    result = _als(spark, base_dir)
-    counts = result.scored.agg(F.count(F.lit(1)).alias("scored"), R.rmse(result.scored).alias("rmse"))
-    dropped = result.dropped.select(F.count(F.lit(1))).scalar()
-    return counts.select("scored", dropped.alias("dropped"), F.col("rmse").cast("double").alias("rmse"))
+    return R.held_out_error(_als(spark, base_dir).predicted)
 
 
 def als_top10_items_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
