@@ -67,11 +67,6 @@ def lowercase_tokens(value) -> Column:
     return split_like_jvm(F.lower(_as_col(value)), WHITESPACE_CLASS, WHITESPACE_CHARS)
 
 
-def lowercase_words(value) -> Column:
-    """Lower-case, then the non-empty tokens between runs of whitespace."""
-    return whitespace_words(F.lower(_as_col(value)))
-
-
 # Chinese-text terms.  At each position the look-ahead captures one of: two adjacent
 # Han characters (so bigrams overlap), a Han character standing alone, or a maximal
 # run of Latin letters and decimal digits.  Everything else only separates terms.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,13 +79,3 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
-
-
-def is_local_folder(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
-def ensure_local_folder(uri: str) -> str:
-    path = local_path(uri)
-    os.makedirs(path, exist_ok=True)
-    return path
