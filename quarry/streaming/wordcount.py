@@ -45,9 +45,23 @@ def running_totals(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
 
 
-def _writer(folder: str, show_rows: int = 0, snapshot_rows: int = 0):
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def _writer(folder: str, show_rows: int = 0, snapshot_rows: int = 0, keep_batches: int | None = None):
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        if keep_batches:
+            # Only folders this query wrote in this run are removed, oldest first.
+            if batch_id not in written:
+                written.append(batch_id)
+            while len(written) > keep_batches:
+                _delete(batch.sparkSession, f"{folder}/batch_id={written.pop(0)}")
         if snapshot_rows:
             top = batch.orderBy(F.col("total").desc(), F.col("word")).limit(snapshot_rows)
             ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("word"))))
@@ -61,17 +75,19 @@ def _writer(folder: str, show_rows: int = 0, snapshot_rows: int = 0):
 
 def start_totals(totals: DataFrame, sink_folder: str, checkpoint: str, mode: str = "complete",
                  trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                 show_rows: int = 0, snapshot_rows: int = 0) -> StreamingQuery:
+                 show_rows: int = 0, snapshot_rows: int = 0, keep_batches: int | None = None) -> StreamingQuery:
     """Start writing ``totals`` to ``sink_folder``.
 
     ``trigger`` is the micro-batch interval; ``available_now`` instead processes
     what is available and stops.  ``show_rows`` logs the first rows of each
     batch's output (logger ``quarry.streaming``), ``snapshot_rows`` also keeps the
-    top rows of each batch in ``<sink_folder>_snapshots``.
+    top rows of each batch in ``<sink_folder>_snapshots``.  ``keep_batches`` bounds the
+    sink of a long-running ``complete``-mode query: after each batch, folders older
+    than the last ``keep_batches`` written by this run are deleted.
     """
     writer = (totals.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_writer(sink_folder, show_rows, snapshot_rows)))
+              .foreachBatch(_writer(sink_folder, show_rows, snapshot_rows, keep_batches)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:

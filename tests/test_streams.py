@@ -133,3 +133,19 @@ def test_kafka_columns_feed_the_word_count(spark):
     assert texts == {(0, 0): "a  b\ta", (1, 5): " c�", (1, 6): None}
     totals = {r.word: r.total for r in running_totals(topic_words(records)).collect()}
     assert totals == {"a": 2, "b": 1, "": 1, "c�": 1}
+
+
+def test_keep_batches_bounds_the_sink(spark, tmp_path):
+    import os
+    from quarry.streaming import sources as S
+    from quarry.streaming import wordcount as W
+    landing = tmp_path / "landing"
+    for i, text in enumerate(["a b", "b c", "c d"]):
+        spark.createDataFrame([(text,)], "value string").write.parquet(str(landing / f"f{i}"))
+    stream = S.landed_files(spark, str(landing) + "/*", "value string", max_files_per_trigger=1)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    W.run_to_end(W.start_totals(W.running_totals(W.line_words(stream)), out, ckpt, available_now=True,
+                                keep_batches=1))
+    left = [d for d in os.listdir(out) if d.startswith("batch_id=")]
+    assert len(left) == 1 and int(left[0].split("=")[1]) >= 2
+    assert {r.word: r.total for r in W.latest_snapshot(spark, out).collect()} == {"a": 1, "b": 2, "c": 2, "d": 1}
