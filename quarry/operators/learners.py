@@ -41,20 +41,29 @@ def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.
     return scored.select("label", prediction.alias("prediction"))
 
 
+def with_classes(df: DataFrame, num_classes: int | None) -> DataFrame:
+    """Mark ``label`` as nominal with ``num_classes`` values, so probability vectors have
+    one entry per class even when the largest class is missing from training."""
+    if not num_classes:
+        return df
+    meta = {"ml_attr": {"type": "nominal", "name": "label", "num_vals": int(num_classes)}}
+    return df.withColumn("label", F.col("label").alias("label", metadata=meta))
+
+
 def tree_classifier(train: DataFrame, test: DataFrame, max_depth: int = 5, max_bins: int = 32,
-                    seed: int = 1) -> DataFrame:
+                    seed: int = 1, num_classes: int | None = None) -> DataFrame:
     """(label, prediction, probability) from one Gini classification tree."""
     model = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins,
-                                   seed=seed).fit(with_vector(train))
+                                   seed=seed).fit(with_classes(with_vector(train), num_classes))
     out = model.transform(with_vector(test))
     return out.select("label", "prediction", vector_to_array("probability").alias("probability"))
 
 
 def forest_classifier(train: DataFrame, test: DataFrame, trees: int = 20, max_depth: int = 5,
-                      seed: int = 1) -> DataFrame:
+                      seed: int = 1, num_classes: int | None = None) -> DataFrame:
     """(label, prediction, probability) from a bagged forest of Gini trees."""
     model = RandomForestClassifier(numTrees=trees, impurity="gini", maxDepth=max_depth,
-                                   seed=seed).fit(with_vector(train))
+                                   seed=seed).fit(with_classes(with_vector(train), num_classes))
     out = model.transform(with_vector(test))
     return out.select("label", "prediction", vector_to_array("probability").alias("probability"))
 

@@ -54,19 +54,25 @@ def digit_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.confusion_counts(digit_naive_bayes_predict(spark, base_dir))
 
 
+DIGIT_CLASSES = 10
+
+
 def digit_tree_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction, probability over the ten digits) from one classification tree."""
     train, test = _train_test(spark, base_dir)
-    return L.tree_classifier(train, test)
+    return L.tree_classifier(train, test, num_classes=DIGIT_CLASSES)
 
 
 def digit_tree_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction) from one regression tree treating the digit as a number."""
     train, test = _train_test(spark, base_dir)
     return L.tree_regressor(train, test)
 
 
 def digit_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction, probability over the ten digits) from a random forest."""
     train, test = _train_test(spark, base_dir)
-    return L.forest_classifier(train, test)
+    return L.forest_classifier(train, test, num_classes=DIGIT_CLASSES)
 
 
 def digit_forest_regressor(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,3 +72,11 @@ def test_evaluation_rows_agree_with_predictions(spark, mid_dir):
     assert abs(acc.accuracy - _accuracy(Q.digit_tree_classifier(spark, mid_dir).collect())) < 1e-12
     err = Q.digit_forest_regressor_rmse(spark, mid_dir).first()
     assert abs(err.rmse / err.label_sd - _rmse_ratio(Q.digit_forest_regressor(spark, mid_dir).collect())) < 1e-9
+
+
+def test_probabilities_cover_all_classes_when_one_is_missing(spark):
+    from quarry.operators.learners import tree_classifier
+    rows = [(float(i % 9), [float(i % 9), float((i * 7) % 5)]) for i in range(90)]
+    train = spark.createDataFrame(rows, "label double, features array<double>")
+    out = tree_classifier(train, train, num_classes=10).collect()
+    assert all(len(r.probability) == 10 and r.probability[9] == 0.0 for r in out)
