@@ -1,4 +1,5 @@
-"""MLlib learners wrapped as table-in, table-out operators.
+"""Learners as table-in, table-out operators: MLlib trees, forests, regression and
+k-means, and multinomial naive Bayes from its closed form.
 
 Every learner takes explicit training and scoring tables with ``label`` (double)
 and ``features`` (vector) columns and returns predictions with plain columns
@@ -7,13 +8,15 @@ and ``features`` (vector) columns and returns predictions with plain columns
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (DecisionTreeClassifier, NaiveBayes, RandomForestClassifier)
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from quarry.plans.lookup import collect_bounded
+from pyspark.sql.types import DoubleType
 
 MAX_CLASSES = 10_000
 
@@ -26,19 +29,33 @@ def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
 def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes: (label, prediction) for every test row.
 
-    Classes are the distinct training labels, re-indexed in ascending order, so the
-    prior's denominator counts only labels that occur and an exact tie between
-    classes goes to the smaller label.  The class list is bounded and checked.
+    A class c scores ``ln((n_c + s) / (n + C s)) + sum_j x_j ln((S_cj + s) / (S_c + D s))``
+    with s the smoothing, n training rows, C the distinct training labels, D features,
+    S_cj the sum of feature j over class c and S_c their total; ties go to the
+    smaller label.  The per-class sums are one vector aggregate (partial sums per
+    task, at most C rows, a checked bound); scoring is one matrix product per Arrow
+    batch against those C x D log-probabilities.
     """
-    labels = sorted(collect_bounded(train.select("label").distinct(), "label", MAX_CLASSES))
-    known = F.array(*[F.lit(float(v)) for v in labels])
-    index = (F.array_position(known, F.col("label")) - 1).cast("double")
-    model = NaiveBayes(smoothing=smoothing, modelType="multinomial",
-                       labelCol="label_index", featuresCol="features").fit(
-        with_vector(train).withColumn("label_index", index))
-    scored = model.transform(with_vector(test))
-    prediction = F.element_at(known, F.col("prediction").cast("int") + 1)
-    return scored.select("label", prediction.alias("prediction"))
+    per_class = (with_vector(train).groupBy("label")
+                 .agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(F.col("features")).alias("s")))
+    rows = sorted(per_class.limit(MAX_CLASSES + 1).collect(), key=lambda r: r["label"])
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    labels = np.array([r["label"] for r in rows], dtype=float)
+    counts = np.array([r["n"] for r in rows], dtype=float)
+    sums = np.array([r["s"].toArray() for r in rows]) if rows else np.zeros((0, 0))
+    width = sums.shape[1]
+    log_prior = np.log((counts + smoothing) / (counts.sum() + len(rows) * smoothing))
+    log_theta = np.log((sums + smoothing) / (sums.sum(axis=1, keepdims=True) + width * smoothing))
+
+    @F.pandas_udf(DoubleType())
+    def predict(features: pd.Series) -> pd.Series:
+        if len(features) == 0 or len(labels) == 0:
+            return pd.Series([None] * len(features), dtype="float64")
+        scores = np.stack(features.to_numpy()) @ log_theta.T + log_prior
+        return pd.Series(labels[np.argmax(scores, axis=1)])
+
+    return test.select("label", predict(F.col("features")).alias("prediction"))
 
 
 def with_classes(df: DataFrame, num_classes: int | None) -> DataFrame:

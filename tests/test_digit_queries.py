@@ -80,3 +80,20 @@ def test_probabilities_cover_all_classes_when_one_is_missing(spark):
     train = spark.createDataFrame(rows, "label double, features array<double>")
     out = tree_classifier(train, train, num_classes=10).collect()
     assert all(len(r.probability) == 10 and r.probability[9] == 0.0 for r in out)
+
+
+def test_naive_bayes_accepts_negative_values_and_breaks_ties_low(spark):
+    import math
+    from quarry.operators.learners import naive_bayes_predict
+    train = spark.createDataFrame([(0.0, [3.0, 0.0]), (0.0, [2.0, 1.0]), (2.0, [0.0, 4.0])],
+                                  "label double, features array<double>")
+    test = spark.createDataFrame([(0.0, [1.0, -0.5]), (2.0, [0.0, 0.0])], "label double, features array<double>")
+    got = dict(enumerate(r.prediction for r in naive_bayes_predict(train, test).orderBy("label").collect()))
+
+    def score(prior_n, sums, x):
+        total = sum(sums)
+        return math.log((prior_n + 1) / (3 + 2)) + sum(v * math.log((s + 1) / (total + 2)) for v, s in zip(x, sums))
+    want0 = 0.0 if score(2, [5, 1], [1, -0.5]) >= score(1, [0, 4], [1, -0.5]) else 2.0
+    assert got[0] == want0
+    # an all-zero line scores by the priors only: class 0 has two lines, class 2 one
+    assert got[1] == 0.0
