@@ -50,3 +50,20 @@ def test_news_keywords_hashed_against_python(spark, small_dir):
         items.sort()
         assert [b for _, b, _ in items] == [b for _, b in want]
         assert all(abs(w + nw) < 1e-9 for (_, _, w), (nw, _) in zip(items, want))
+
+
+def test_row_form_equals_mllib_vector_pipeline(spark, odd_dir):
+    from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+    from pyspark.sql import functions as F
+    lines = spark.read.parquet(f"{odd_dir}/corpus_lines.parquet")
+    tokens = Tokenizer(inputCol="value", outputCol="words").transform(lines)
+    hashed = HashingTF(inputCol="words", outputCol="tf", numFeatures=1000).transform(tokens)
+    weighted = IDF(inputCol="tf", outputCol="w").fit(hashed).transform(hashed)
+    want = {}
+    for r in weighted.select("path", "line_no", "tf", "w").collect():
+        for b, t, w in zip(r.tf.indices, r.tf.values, r.w.values):
+            want[(r.path, r.line_no, int(b))] = (t, w)
+    got = {(r.path, r.line_no, r.bucket): (r.tf, r.weight)
+           for r in text.english_hashed_tfidf(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in got)
