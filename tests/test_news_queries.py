@@ -59,3 +59,14 @@ def test_vocabulary_cut_through_ties(spark):
         want_totals = sorted([9, 7, 7, 5, 5, 5, 5, 2, 1], reverse=True)[:cap]
         assert sorted(t for t, _ in kept) == sorted(want_totals)
         assert len({w for _, w in kept}) == len(kept)
+
+
+def test_vocabulary_agrees_with_count_vectorizer(spark, small_dir):
+    from pyspark.ml.feature import CountVectorizer
+    _, terms = Q._inputs(spark, small_dir)
+    for cap in (50, 1000):
+        ours = {r.term: r.total for r in Q.news_vocabulary(spark, small_dir, cap=cap).collect()}
+        theirs = CountVectorizer(inputCol="terms", outputCol="v", vocabSize=cap).fit(terms).vocabulary
+        assert len(ours) == len(theirs)
+        cut = min(ours.values())
+        assert {t for t, n in ours.items() if n > cut} <= set(theirs)
