@@ -9,19 +9,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """Read table ``name`` from ``base_dir``; Catalyst prunes columns and pushes filters.
-
-    A table stored as fewer splits than the cluster has cores (one small file, or a
-    file with a single row group) would run its whole first stage in few tasks; it
-    is then spread round-robin over ``min_partitions`` (default: the default
-    parallelism).  Inputs with enough splits are returned as read, with no shuffle.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    wanted = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``base_dir`` as stored; Catalyst prunes columns and pushes filters."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def table_glob(base_dir: str, name: str) -> str:
