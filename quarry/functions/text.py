@@ -67,19 +67,21 @@ def lowercase_tokens(value) -> Column:
     return split_like_jvm(F.lower(_as_col(value)), WHITESPACE_CLASS, WHITESPACE_CHARS)
 
 
-# Chinese-text terms.  At each position the look-ahead captures one of: two adjacent
-# Han characters (so bigrams overlap), a Han character standing alone, or a maximal
-# run of Latin letters and decimal digits.  Everything else only separates terms.
-HAN_LATIN_TERM_PATTERN = (
-    r"(?=(\p{IsHan}{2}"
-    r"|(?<!\p{IsHan})\p{IsHan}(?!\p{IsHan})"
-    r"|(?<![\p{IsLatin}\p{Nd}])[\p{IsLatin}\p{Nd}]+))"
-)
+# Chinese-text terms come from maximal runs of Han characters or of Latin letters and
+# decimal digits; everything else only separates them.
+HAN_OR_LATIN_RUN = r"\p{IsHan}+|[\p{IsLatin}\p{Nd}]+"
 
 
 def han_latin_terms(text) -> Column:
-    """Terms of a Chinese text in order of their first character."""
-    return F.regexp_extract_all(_as_col(text), F.lit(HAN_LATIN_TERM_PATTERN), 1)
+    """Terms of a Chinese text in order of their first character: each two neighbours in a
+    run of Han characters, a Han character that stands alone, and each Latin run."""
+    def terms(run: Column) -> Column:
+        chars = F.split(run, "")
+        n = F.size(chars) - 1
+        pairs = F.zip_with(F.slice(chars, 1, n), F.slice(chars, 2, n), lambda a, b: F.concat(a, b))
+        return F.when((F.length(run) > 1) & run.rlike(r"^\p{IsHan}"), pairs).otherwise(F.array(run))
+
+    return F.flatten(F.transform(F.regexp_extract_all(_as_col(text), F.lit(HAN_OR_LATIN_RUN), 0), terms))
 
 
 def decode_utf8(raw) -> Column:

@@ -12,13 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-MAX_CLASSES = 10_000
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 
 def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
@@ -26,21 +25,21 @@ def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumn(array_col, array_to_vector(F.col(array_col)))
 
 
-def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Multinomial naive Bayes: (label, prediction) for every test row.
+def naive_bayes_classify(train: DataFrame, test: DataFrame, smoothing: float = 1.0, max_classes: int = 100_000) -> DataFrame:
+    """Multinomial naive Bayes: (label, prediction, probability) for every test row.
 
     A class c scores ``ln((n_c + s) / (n + C s)) + sum_j x_j ln((S_cj + s) / (S_c + D s))``
     with s the smoothing, n training rows, C the distinct training labels, D features,
     S_cj the sum of feature j over class c and S_c their total; ties go to the
     smaller label.  The per-class sums are one vector aggregate (partial sums per
-    task, at most C rows, a checked bound); scoring is one matrix product per Arrow
+    task); they are collected, one row per class, so more than ``max_classes`` are refused; scoring is one matrix product per Arrow
     batch against those C x D log-probabilities.
     """
     per_class = (with_vector(train).groupBy("label")
                  .agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(F.col("features")).alias("s")))
-    rows = sorted(per_class.limit(MAX_CLASSES + 1).collect(), key=lambda r: r["label"])
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    rows = sorted(per_class.limit(max_classes + 1).collect(), key=lambda r: r["label"])
+    if len(rows) > max_classes:
+        raise ValueError(f"more than {max_classes} classes")
     labels = np.array([r["label"] for r in rows], dtype=float)
     counts = np.array([r["n"] for r in rows], dtype=float)
     sums = np.array([r["s"].toArray() for r in rows]) if rows else np.zeros((0, 0))
@@ -48,14 +47,23 @@ def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.
     log_prior = np.log((counts + smoothing) / (counts.sum() + len(rows) * smoothing))
     log_theta = np.log((sums + smoothing) / (sums.sum(axis=1, keepdims=True) + width * smoothing))
 
-    @F.pandas_udf(DoubleType())
-    def predict(features: pd.Series) -> pd.Series:
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def probability(features: pd.Series) -> pd.Series:
         if len(features) == 0 or len(labels) == 0:
-            return pd.Series([None] * len(features), dtype="float64")
+            return pd.Series([None] * len(features), dtype="object")
         scores = np.stack(features.to_numpy()) @ log_theta.T + log_prior
-        return pd.Series(labels[np.argmax(scores, axis=1)])
+        weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return pd.Series(list(weights / weights.sum(axis=1, keepdims=True)))
+
+    scored = test.select("label", probability(F.col("features")).alias("probability"))
+    ordered = F.array(*(F.lit(float(c)) for c in labels)).cast("array<double>")
+    best = F.element_at(ordered, F.array_position("probability", F.array_max("probability")).cast("int"))
+    return scored.select("label", best.alias("prediction"), "probability")
 
-    return test.select("label", predict(F.col("features")).alias("prediction"))
+
+def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """(label, prediction) of ``naive_bayes_classify``."""
+    return naive_bayes_classify(train, test, smoothing).select("label", "prediction")
 
 
 def with_classes(df: DataFrame, num_classes: int | None) -> DataFrame:
@@ -114,11 +122,11 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
 
 # --- regression on sparse samples ------------------------------------------------------------
 
-def sparse_to_dense(indices: str, values: str, width) -> "F.Column":
-    """A dense array<double> of ``width`` entries from zero-based sparse index/value arrays."""
-    entries = F.map_from_arrays(F.col(indices), F.col(values))
-    return F.transform(F.sequence(F.lit(0), F.lit(width) - 1),
-                       lambda j: F.coalesce(F.try_element_at(entries, j), F.lit(0.0)))
+def sparse_vector(indices: str, values: str, width: int) -> Column:
+    """An MLlib sparse vector of ``width`` entries from zero-based index and value arrays."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"),
+                      F.col(indices).alias("indices"), F.col(values).alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType().add("v", VectorUDT()))["v"]
 
 
 def elastic_net_fit(samples: DataFrame, max_iter: int = 10, reg_param: float = 0.3,
@@ -132,20 +140,22 @@ def elastic_net_fit(samples: DataFrame, max_iter: int = 10, reg_param: float = 0
 
 # --- clustering -------------------------------------------------------------------------------
 
-def kmeans_assign(points: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20,
-                  tol: float = 1e-4) -> DataFrame:
-    """(point_id, prediction) from k-means (Euclidean, k-means|| initialisation)."""
+def kmeans_members(points: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20,
+                   tol: float = 1e-4) -> DataFrame:
+    """``points`` (point_id, features) with their cluster as ``prediction``, from k-means
+    (Euclidean, k-means|| initialisation)."""
     from pyspark.ml.clustering import KMeans
-    data = with_vector(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, distanceMeasure="euclidean").fit(data)
-    return model.transform(data).select("point_id", F.col("prediction").cast("int").alias("prediction"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, distanceMeasure="euclidean",
+                   featuresCol="vector").fit(points.select(array_to_vector("features").alias("vector")))
+    assigned = model.transform(points.withColumn("vector", array_to_vector("features")))
+    return assigned.select("point_id", "features", F.col("prediction").cast("int").alias("prediction"))
 
 
-def cluster_summary(points: DataFrame, assignments: DataFrame, dims: int) -> DataFrame:
+def cluster_summary(members: DataFrame, dims: int) -> DataFrame:
     """(cluster, points, centre, cost): size, member mean and within-cluster squared
     distance of each cluster.  The centre table has one row per cluster, so it is
     broadcast back to the members to sum their distances."""
-    members = points.join(assignments, "point_id").withColumnRenamed("prediction", "cluster")
+    members = members.withColumnRenamed("prediction", "cluster")
     centres = members.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("points"),
         F.array(*[F.avg(F.col("features")[i]) for i in range(dims)]).alias("centre"))

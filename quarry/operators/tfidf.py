@@ -5,8 +5,8 @@ every document weighs 0 and is kept.
 
 Plan shape: per-document term counts are one aggregate (partial + final);
 document frequencies are a second aggregate over those counts; the weight is an
-equi-join on the term.  Adaptive execution broadcasts the document-frequency side
-when its measured size is small and splits skewed term partitions otherwise.
+equi-join on the term.  Terms that occur in at least one document in a hundred would
+each fill a task there; there are few of them, so theirs is a broadcast join.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.ml.feature import HashingTF
 
 from quarry.plans.ranking import top_k_per_group
 
+#: A term is common if one document in so many has it.
+COMMON_SHARE = 100
+
 
 def term_frequencies(doc_terms: DataFrame, doc_cols: list[str], term_col: str = "term",
                      tf_col: str = "tf") -> DataFrame:
@@ -50,7 +53,12 @@ def tfidf_weights(tf: DataFrame, n_docs: Column, term_col: str = "term", tf_col:
     weight = F.col(tf_col) * idf(F.col("df"), n_docs)
     if round_to is not None:
         weight = F.round(weight, round_to)
-    return tf.join(dfs, term_col).withColumn(weight_col, weight.cast("double")).drop("df")
+    # a document's distinct terms, a hundred times over, bound the number of common terms
+    is_common = F.col("df") * COMMON_SHARE >= n_docs
+    common = F.broadcast(dfs.where(is_common))
+    rest = tf.join(common.select(term_col), term_col, "left_anti").join(dfs.where(~is_common), term_col)
+    joined = tf.join(common, term_col).unionByName(rest)
+    return joined.withColumn(weight_col, weight.cast("double")).drop("df")
 
 
 def top_terms(weights: DataFrame, doc_cols: list[str], k: int = 10, term_col: str = "term",

@@ -70,12 +70,11 @@ def stop_filtered_word_count(lines: DataFrame, stop_words: DataFrame, value_col:
     """Whitespace word count without words equal to a stop entry (exact, case-sensitive).
 
     Counting first and removing stop words afterwards joins the vocabulary, not every
-    token, against the stop list; the list is broadcast after its size is checked.
+    token, against the stop list; adaptive execution broadcasts the list if it is small.
     """
-    from quarry.plans.lookup import join_lookup
     counts = whitespace_word_count(lines, value_col)
     stops = stop_words.select(F.col(stop_col).alias("word")).where(F.col("word").isNotNull()).distinct()
-    return join_lookup(counts, stops, "word", "left_anti")
+    return counts.join(stops, "word", "left_anti")
 
 
 def lowercase_token_count(lines: DataFrame, value_col: str = "value") -> DataFrame:

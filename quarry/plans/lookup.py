@@ -1,27 +1,8 @@
-"""Joins against lookup tables whose size is checked before they are broadcast.
-
-A lookup side is broadcast only after counting it: below ``max_rows`` every task
-receives a copy and the large side is never shuffled; above it the join falls back
-to a shuffle join, which adaptive execution may still convert or split for skew.
-"""
+"""Lookup values that are small enough to leave Spark."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows."""
-    rows = lookup.count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
-
-
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    return big.join(bounded_broadcast(lookup, max_rows), on, how)
 
 
 def collect_bounded(df: DataFrame, column: str, max_rows: int) -> list:

@@ -27,7 +27,7 @@ def _points(spark: SparkSession, base_dir: str) -> Parsed:
 
 def kmeans_three_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """(point_id, prediction) with k = 3, seed 1, at most 20 iterations."""
-    return L.kmeans_assign(_points(spark, base_dir).valid, k=3, seed=1)
+    return L.kmeans_members(_points(spark, base_dir).valid, k=3, seed=1).select("point_id", "prediction")
 
 
 def invalid_cluster_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def invalid_cluster_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_cluster_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """(cluster, points, centre, cost) of the three clusters."""
-    points = _points(spark, base_dir).valid
-    return L.cluster_summary(points, L.kmeans_assign(points, k=3, seed=1), DIMENSIONS)
+    return L.cluster_summary(L.kmeans_members(_points(spark, base_dir).valid, k=3, seed=1), DIMENSIONS)
 
 
 # --- SQL stating the same results (DuckDB) -------------------------------------------------

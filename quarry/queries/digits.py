@@ -44,6 +44,11 @@ def digit_naive_bayes_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.naive_bayes_predict(train, test)
 
 
+def digit_naive_bayes_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction, probability) for every valid test line, one probability per label."""
+    return L.naive_bayes_classify(*_train_test(spark, base_dir))
+
+
 def digit_naive_bayes_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """(tested, accuracy) of naive Bayes on the test lines."""
     return L.accuracy(digit_naive_bayes_predict(spark, base_dir))

@@ -46,13 +46,14 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 
 def _term_counts(terms: DataFrame) -> DataFrame:
-    return term_frequencies(terms.select("path", F.explode("terms").alias("term")), ["path"])
+    # explode_outer: a plain explode adds a filter that segments every article again
+    return term_frequencies(terms.select("path", F.explode_outer("terms").alias("term")).where("term IS NOT NULL"), ["path"])
 
 
 def news_segmented_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, pos, term): every kept term occurrence with its 0-based position."""
     _, terms = _inputs(spark, base_dir)
-    return terms.select("path", F.posexplode("terms").alias("pos", "term"))
+    return terms.select("path", F.posexplode_outer("terms").alias("pos", "term")).where("term IS NOT NULL")
 
 
 def news_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def news_vocabulary(spark: SparkSession, base_dir: str, cap: int = VOCABULARY_CA
     """
     from quarry.operators.tfidf import most_frequent_terms
     _, terms = _inputs(spark, base_dir)
-    totals = (terms.select(F.explode("terms").alias("term"))
+    totals = (terms.select(F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
                    .groupBy("term").agg(F.count(F.lit(1)).alias("total")))
     order = [F.col("total").desc(), F.col("term")]
     kept = most_frequent_terms(totals, cap)

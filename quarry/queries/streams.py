@@ -101,13 +101,13 @@ SOCKET_LINES_INGEST_SQL = "SELECT value FROM corpus_lines"
 
 def topic_word_totals_job(spark: SparkSession, brokers: str, topic: str, sink_folder: str,
                           checkpoint: str, mode: str = "complete", trigger: str = W.DEFAULT_TRIGGER,
-                          show_rows: int = 10, keep_batches: int | None = 10):
+                          show_rows: int = 10, keep_batches: int | None = None):
     """Start the running word count over a Kafka topic and return the streaming query.
 
     Every ``trigger`` interval the totals are written to ``sink_folder`` (one folder per
     micro-batch: the full state in ``complete`` mode, the changed words in ``update``
-    mode) and the first ``show_rows`` rows are logged.  In ``complete`` mode only the
-    last ``keep_batches`` snapshots written by this run are kept.  Offsets and state
+    mode) and the first ``show_rows`` rows are logged.  With ``keep_batches``,
+    ``complete`` mode only keeps that many of the snapshots written by this run.  Offsets and state
     live in ``checkpoint``; restarting with the same folder resumes the totals.
     """
     words = W.topic_words(S.kafka_records(spark, brokers, topic))
@@ -117,7 +117,7 @@ def topic_word_totals_job(spark: SparkSession, brokers: str, topic: str, sink_fo
 
 def socket_word_totals_job(spark: SparkSession, host: str, port: int, sink_folder: str,
                            checkpoint: str, mode: str = "complete", trigger: str = W.DEFAULT_TRIGGER,
-                           show_rows: int = 10, keep_batches: int | None = 10):
+                           show_rows: int = 10, keep_batches: int | None = None):
     """Start the running single-space word count over lines from a socket.  State is
     checkpointed, but lines sent while the query is down cannot be replayed."""
     words = W.line_words(S.socket_lines(spark, host, port))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators import sketches, wordcount
 from quarry.operators.tfidf import exploded_terms, hashed_term_frequencies, term_frequencies, tfidf_weights, top_terms
-from quarry.plans.lookup import join_lookup
 from quarry.tables import read_table
 
 
@@ -93,7 +92,7 @@ def english_keywords_per_file(spark: SparkSession, base_dir: str, k: int = 10) -
     lines = _lines(spark, base_dir)
     stops = read_table(spark, base_dir, "stop_words").select(F.col("word").alias("term")).distinct()
     terms = exploded_terms(lines, ["path"], T.whitespace_split(F.lower("value"))).where(F.col("term") != "")
-    tf = join_lookup(term_frequencies(terms, ["path"]), stops, "term", "left_anti")
+    tf = term_frequencies(terms, ["path"]).join(stops, "term", "left_anti")
     n_docs = lines.select(F.count_distinct("path")).scalar()
     weights = tfidf_weights(tf, n_docs, round_to=6)
     return top_terms(weights, ["path"], k).select("path", "rank", "term", "weight")

@@ -31,6 +31,14 @@ def scan_json_array(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
+def scan_json_elements(spark: SparkSession, path: str) -> DataFrame:
+    """One row per element of JSON files that each hold one array over several lines, as a
+    variant ``v``, so that each value keeps the type it has in the file."""
+    whole = spark.read.option("multiLine", True).option("singleVariantColumn", "v").json(path)
+    whole.createOrReplaceTempView("quarry_json_files")
+    return spark.sql("SELECT e.value AS v FROM quarry_json_files f, LATERAL variant_explode(f.v) e")
+
+
 def scan_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """(label, features) from LIBSVM files; pass ``num_features`` so that separately
     read training and test files produce vectors of the same width."""

@@ -48,17 +48,18 @@ def json_field(v: Column, name: str, kind: str) -> Column:
 def json_objects(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """(objects with a variant column ``v``, malformed lines).
 
-    Empty lines are neither.  A line is an object when it parses as JSON and, apart
-    from surrounding whitespace, starts with '{' and ends with '}': a parsed value
-    that starts with a brace is an object, and the end check rejects text after it.
+    Empty lines are neither.  The parser stops after the first value of a line, so a
+    line counts as one object only if it starts with a brace and is one element as an
+    array and one value as an object's member; further values and stray text fail there.
     """
     value = F.col(value_col)
     parsed = lines.where(value != "").withColumn("v", F.try_parse_json(value))
     blank = F.lit(WHITESPACE_CHARS)
-    ok = (F.col("v").isNotNull()
-          & F.ltrim(value, blank).startswith("{")
-          & F.rtrim(value, blank).endswith("}"))
-    return parsed.where(ok), parsed.where(~ok | ok.isNull()).select(value_col)
+    alone = ((F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
+             & (F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))) == F.array(F.lit("v"))))
+    ok = F.coalesce(F.col("v").isNotNull() & F.ltrim(value, blank).startswith("{")
+                    & F.rtrim(value, blank).endswith("}") & alone, F.lit(False))
+    return parsed.where(ok), parsed.where(~ok).select(value_col)
 
 
 def parse_json_records(lines: DataFrame, fields: dict[str, str], value_col: str = "value") -> Parsed:
@@ -74,6 +75,11 @@ INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 
+def _finite(text: Column, kind: str = "double") -> Column:
+    """Whether a decimal number fits ``kind``: very long ones become infinite."""
+    return F.abs(text.try_cast(kind)) < F.lit(float("inf"))
+
+
 def _int32(s: Column) -> Column:
     as_long = s.try_cast("bigint")
     ok = s.rlike(r"^[+-]?[0-9]+$") & as_long.between(INT32_MIN, INT32_MAX)
@@ -89,7 +95,7 @@ def parse_ratings(lines: DataFrame, value_col: str = "value") -> Parsed:
     fields = F.split(F.col(value_col), ",", -1)
     rating_text = F.trim(fields[2])
     user, item = _int32(fields[0]), _int32(fields[1])
-    rating = F.when(rating_text.rlike(f"^{_DECIMAL}$"), rating_text.cast("double"))
+    rating = F.when(rating_text.rlike(f"^{_DECIMAL}$") & _finite(rating_text, "float"), rating_text.cast("double"))
     typed = lines.select(value_col, F.size(fields).alias("_n"), user.alias("user"), item.alias("item"),
                          rating.alias("_r"))
     ok = F.coalesce((F.col("_n") == 3) & F.col("user").isNotNull() & F.col("item").isNotNull()
@@ -142,7 +148,7 @@ def parse_libsvm_lines(lines: DataFrame, value_col: str = "value") -> Parsed:
 
     Lines are trimmed; empty lines and ``#`` comments are skipped (neither data nor
     errors).  Pairs are separated by runs of spaces or tabs; indices must be at least
-    1 and strictly ascending.
+    1, strictly ascending and within 32 bits, and all numbers finite.
 
     The shape test strips every well-formed pair with one global replace and checks
     that only a number is left, so no per-token arrays are built for it; one fold
@@ -157,8 +163,10 @@ def parse_libsvm_lines(lines: DataFrame, value_col: str = "value") -> Parsed:
         index_text, F.struct(F.lit(0).cast("bigint").alias("prev"), F.lit(True).alias("ok")),
         lambda acc, x: F.struct(x.try_cast("bigint").alias("prev"),
                                 (acc["ok"] & (F.coalesce(x.try_cast("bigint"), F.lit(0)) > acc["prev"])).alias("ok")),
-        lambda acc: acc["ok"])
-    ok = shape_ok & ascending
+        lambda acc: acc["ok"] & (F.coalesce(acc["prev"], F.lit(0)) <= INT32_MAX))
+    value_text = F.regexp_extract_all(t, F.lit(":([^ \\t]+)"), 1)
+    finite = _finite(F.regexp_extract(t, f"^({_DECIMAL})", 1)) & F.forall(value_text, lambda x: _finite(x))
+    ok = F.coalesce(shape_ok & ascending & finite, F.lit(False))
     valid = data.where(ok).select(
         F.regexp_extract(t, f"^({_DECIMAL})", 1).cast("double").alias("label"),
         F.transform(F.regexp_extract_all(t, F.lit("[ \\t]([0-9]+):"), 1), lambda x: x.cast("int") - 1).alias("indices"),

@@ -56,6 +56,8 @@ def _writer(folder: str, show_rows: int = 0, snapshot_rows: int = 0, keep_batche
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        # what follows reads the rows just written: each action on ``batch`` would run its state stage again
+        batch = batch.sparkSession.read.schema(batch.schema).parquet(f"{folder}/batch_id={batch_id}")
         if keep_batches:
             # Only folders this query wrote in this run are removed, oldest first.
             if batch_id not in written:
@@ -68,7 +70,7 @@ def _writer(folder: str, show_rows: int = 0, snapshot_rows: int = 0, keep_batche
             ranked.write.mode("overwrite").parquet(f"{folder}_snapshots/batch_id={batch_id}")
         if show_rows:
             first = batch.limit(show_rows).collect()
-            LOG.info("batch %d, first %d rows of the state: %s", batch_id, len(first),
+            LOG.warning("batch %d, first %d rows of the state: %s", batch_id, len(first),
                      ", ".join(f"({r['word']},{r['total']})" for r in first))
     return write
 
