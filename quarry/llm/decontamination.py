@@ -21,6 +21,8 @@ from quarry.llm.rows import checkpointed, with_key, without
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Rows of benchmark words that are broadcast at once; more are looked up in several passes.
 MAX_BROADCAST = 500_000
+#: Words of a document that are looked up together.
+CHUNK = 500
 
 
 def _words(text: Column) -> Column:
@@ -89,6 +91,24 @@ def _agreeing(found: Column, expected: Column) -> Column:
     return F.when(differs == 0, F.size(found)).otherwise(differs - 1).cast("int")
 
 
+def _chunks(docs: DataFrame, reach: int) -> DataFrame:
+    """The words of every text in chunks, so that what is looked at beside a word stays short.
+
+    ``words`` has an empty entry at 0, then the chunk's ``CHUNK`` words from ``core`` on
+    between up to ``reach`` of its neighbours' words; ``skipped`` words come before it.
+    """
+    def chunk(k: Column) -> Column:
+        skipped = F.greatest(k * CHUNK - reach, F.lit(0))
+        kept = F.least((k + 1) * CHUNK + reach, F.col("n")) - skipped
+        return F.struct(k.alias("chunk"), skipped.alias("skipped"), (k * CHUNK - skipped + 1).alias("core"),
+                        F.concat(F.array(F.lit("")), F.slice("all", skipped + 2, kept)).alias("words"))
+
+    cut = (docs.select("id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), _words(F.col("text")).alias("all"))
+           .withColumn("n", _word_count(F.col("all"))))
+    last = F.greatest(F.ceil(F.col("n") / CHUNK).cast("int") - 1, F.lit(0))
+    return cut.select("id", "text_hash", "n", F.explode_outer(F.transform(F.sequence(F.lit(0), last), chunk)).alias("c")).select("id", "text_hash", "n", "c.*")
+
+
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text", width: int = 13) -> DataFrame:
     """One row per row of ``docs``: id, ``text_hash``, ``n_words``, ``n_hit`` and ``items``.
@@ -102,21 +122,22 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
     anchors = checkpointed(_anchors(docs, items, width))
-    words = (docs.select("id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), _words(F.col("text")).alias("words"))
-             .withColumn("n", _word_count(F.col("words")))
+    words = (_chunks(docs, width - 1)
              .select("*", F.posexplode_outer("words").alias("at", "word"))
-             .withColumn("key", F.when(F.col("at") > 0, _key(F.col("word")))))
-    at, n = F.col("at"), F.col("n")
-    before, after = F.greatest(F.lit(0), F.least(at - 1, F.size("left"))), F.least(n - at, F.size("right"))
-    # the empty entry at 0 matches no anchor and stands for the document itself
+             .withColumn("key", F.when(F.col("at").between(F.col("core"), F.col("core") + (CHUNK - 1)), _key(F.col("word")))))
+    at, last = F.col("at"), F.size("words") - 1
+    before, after = F.greatest(F.lit(0), F.least(at - 1, F.size("left"))), F.least(last - at, F.size("right"))
+    # the empty entry at 0 matches no anchor; that of the first chunk stands for the document itself
     found = _union([
         words.join(part, "key", "left")
              .where((at == 0) | ((_lower(F.col("word")) == F.col("anchor")) & (before + after + 1 >= F.col("window"))))
              .withColumns({"before": _agreeing(F.reverse(F.slice("words", at - before + 1, before)), F.slice("left", 1, before)),
                            "after": _agreeing(F.slice("words", at + 2, after), F.slice("right", 1, after))})
              .withColumn("occurs", F.expr("at > 0 AND before + after + 1 >= window"))
-             .select("id", "text_hash", "n", F.when(at == 0, int(i == 0)).otherwise(0).alias("rows"), F.when(F.col("occurs"), F.col("items")).alias("items"),
-                     F.when(F.col("occurs"), F.struct((at - F.col("before")).alias("first"), (at + F.col("after")).alias("last"))).alias("span"))
+             .select("id", "text_hash", "n", F.when((at == 0) & (F.col("chunk") == 0), int(i == 0)).otherwise(0).alias("rows"),
+                     F.when(F.col("occurs"), F.col("items")).alias("items"),
+                     F.when(F.col("occurs"), F.struct((F.col("skipped") + at - F.col("before")).alias("first"),
+                                                      (F.col("skipped") + at + F.col("after")).alias("last"))).alias("span"))
         for i, part in enumerate(_blocks(anchors, "key"))])
     inside = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
     return (found.groupBy("id", "text_hash")
