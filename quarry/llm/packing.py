@@ -10,6 +10,7 @@ for each side.  No document is shuffled, and only the last sequence needs paddin
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,18 +42,20 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.latest: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __missing__(self, word: str) -> bytes:
+        return self.latest[word]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [None if NOT_BY_WORD.search(t) else t.split(" ") for t in texts]
-        new = {w for words in cut if words for w in words[1:] if w not in self}
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = {w for words in cut if words for w in words[1:]}
-        new = list(new)
-        self.update(zip(new, self.ids([" " + w for w in new])))
+        new = list({w for words in cut if words for w in words[1:] if w not in self})
+        self.latest = dict(zip(new, self.ids([" " + w for w in new])))
+        if len(self) < REMEMBERED:
+            self.update(self.latest)
         first = self.ids([words[0] if words else t for t, words in zip(texts, cut)])
         return [b"".join((start, *map(self.__getitem__, words[1:]))) if words else start for start, words in zip(first, cut)]
 
