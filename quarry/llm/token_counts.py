@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space in the vocabulary
 #: Words and transitions that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 NEVER = float("-inf")
 
 
