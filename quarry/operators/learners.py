@@ -25,6 +25,19 @@ def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumn(array_col, array_to_vector(F.col(array_col)))
 
 
+def settled(train: DataFrame) -> DataFrame:
+    """Distinct training rows, ``copies`` counting each, as vectors in an order of their own.
+
+    MLlib's trees sample by partition and position, so rows are dealt and sorted by
+    content: how the input was stored doesn't change what is learned.  The number of
+    partitions is the session's ``spark.sql.shuffle.partitions``.
+    """
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = train.groupBy("label", "features").agg(F.count(F.lit(1)).cast("double").alias("copies"))
+    dealt = rows.withColumn("_key", F.xxhash64("label", "features")).repartition(parts, "_key").sortWithinPartitions("_key")
+    return with_vector(dealt.drop("_key"))
+
+
 def naive_bayes_classify(train: DataFrame, test: DataFrame, smoothing: float = 1.0, max_classes: int = 100_000) -> DataFrame:
     """Multinomial naive Bayes: (label, prediction, probability) for every test row.
 
@@ -79,7 +92,7 @@ def tree_classifier(train: DataFrame, test: DataFrame, max_depth: int = 5, max_b
                     seed: int = 1, num_classes: int | None = None) -> DataFrame:
     """(label, prediction, probability) from one Gini classification tree."""
     model = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins,
-                                   seed=seed).fit(with_classes(with_vector(train), num_classes))
+                                   seed=seed, weightCol="copies").fit(with_classes(settled(train), num_classes))
     out = model.transform(with_vector(test))
     return out.select("label", "prediction", vector_to_array("probability").alias("probability"))
 
@@ -88,7 +101,7 @@ def forest_classifier(train: DataFrame, test: DataFrame, trees: int = 20, max_de
                       seed: int = 1, num_classes: int | None = None) -> DataFrame:
     """(label, prediction, probability) from a bagged forest of Gini trees."""
     model = RandomForestClassifier(numTrees=trees, impurity="gini", maxDepth=max_depth,
-                                   seed=seed).fit(with_classes(with_vector(train), num_classes))
+                                   seed=seed, weightCol="copies").fit(with_classes(settled(train), num_classes))
     out = model.transform(with_vector(test))
     return out.select("label", "prediction", vector_to_array("probability").alias("probability"))
 
@@ -97,7 +110,7 @@ def tree_regressor(train: DataFrame, test: DataFrame, max_depth: int = 5, max_bi
                    seed: int = 1) -> DataFrame:
     """(label, prediction) from one variance-impurity regression tree."""
     model = DecisionTreeRegressor(impurity="variance", maxDepth=max_depth, maxBins=max_bins,
-                                  seed=seed).fit(with_vector(train))
+                                  seed=seed, weightCol="copies").fit(settled(train))
     return model.transform(with_vector(test)).select("label", "prediction")
 
 
@@ -105,7 +118,7 @@ def forest_regressor(train: DataFrame, test: DataFrame, trees: int = 20, max_dep
                      seed: int = 1) -> DataFrame:
     """(label, prediction) from a bagged forest of regression trees."""
     model = RandomForestRegressor(numTrees=trees, impurity="variance", maxDepth=max_depth,
-                                  seed=seed).fit(with_vector(train))
+                                  seed=seed, weightCol="copies").fit(settled(train))
     return model.transform(with_vector(test)).select("label", "prediction")
 
 

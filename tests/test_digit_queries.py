@@ -97,3 +97,13 @@ def test_naive_bayes_accepts_negative_values_and_breaks_ties_low(spark):
     assert got[0] == want0
     # an all-zero line scores by the priors only: class 0 has two lines, class 2 one
     assert got[1] == 0.0
+
+
+def test_forests_learn_the_same_however_the_rows_are_stored(spark, mid_dir):
+    from quarry.operators.learners import forest_classifier, tree_regressor
+    from quarry.sources.records import parse_labeled_csv
+    from quarry.tables import read_table
+    rows = parse_labeled_csv(read_table(spark, mid_dir, "digit_csv")).valid.select("label", "features")
+    for learner in (lambda train: forest_classifier(train, rows, trees=5), lambda train: tree_regressor(train, rows)):
+        results = [sorted(map(str, learner(rows.repartition(n)).select("label", "prediction").collect())) for n in (2, 8)]
+        assert results[0] == results[1]
