@@ -6,9 +6,8 @@ and shard number.  A pair is valid when both files exist, the image header is
 2051, n, 28, 28 with exactly ``16 + 784 n`` bytes, and the label header is 2049, n
 with exactly ``8 + n`` bytes.
 
-Headers are read with binary column functions; each image becomes one row through
-``posexplode`` of per-image byte slices (slicing a binary value copies only the
-slice).  Pixel bytes become integers in an Arrow-batched pandas UDF with
+Headers are read with binary column functions; each image becomes one row with its own
+slice of the file's bytes.  Pixel bytes become integers in an Arrow-batched pandas UDF with
 ``numpy.frombuffer``, one vectorised call per image instead of 784 lookups.
 """
 
@@ -54,70 +53,55 @@ def _unsigned_byte(raw: Column) -> Column:
     return F.conv(F.hex(raw), 16, 10).cast("int")
 
 
-def read_idx_pairs(files: DataFrame, spread: bool = True) -> IdxImages:
+def read_idx_pairs(files: DataFrame) -> IdxImages:
     """Validate pairs and cut valid ones into one row per image.
 
-    A shard is one row of the input, so all of its images are cut in one task; with
-    ``spread`` the image rows are then hash-partitioned on (path, image_index), so
-    decoding pixels is shared by all tasks even when one shard holds most images.
+    Pairs are validated on their headers and lengths.  Each file is then cut where it is
+    read, and images meet their labels by position, which moves every image once and
+    deals those of one large file to all tasks.
     """
-    names = files.select(
+    pair = ["folder", "kind", "shard"]
+    named = files.select(
         "path", "length", "content",
         F.regexp_extract("path", FILE_PATTERN, 1).alias("folder"),
         F.regexp_extract("path", FILE_PATTERN, 2).alias("kind"),
         F.regexp_extract("path", FILE_PATTERN, 3).alias("role"),
         F.regexp_extract("path", FILE_PATTERN, 4).alias("shard"))
-    unnamed = names.where(F.col("role") == "").select("path", F.lit("name is not an IDX image or label file").alias("reason"))
-    named = names.where(F.col("role") != "")
+    unnamed = named.where("role = ''").select("path", F.lit("name is not an IDX image or label file").alias("reason"))
+    images, labels = named.where("role = 'images'"), named.where("role = 'labels'")
 
-    images = named.where(F.col("role") == "images").select(
-        F.col("path").alias("image_path"), "folder", "kind", "shard",
-        F.col("length").alias("image_length"),
+    headers = images.select(
+        *pair, F.col("path").alias("image_path"), F.col("length").alias("image_length"),
         _u32(F.col("content"), 0).alias("image_magic"), _u32(F.col("content"), 4).alias("n_images"),
-        _u32(F.col("content"), 8).alias("rows"), _u32(F.col("content"), 12).alias("cols"),
-        F.col("content").alias("image_content"))
-    labels = named.where(F.col("role") == "labels").select(
-        F.col("path").alias("label_path"), "folder", "kind", "shard",
-        F.col("length").alias("label_length"),
-        _u32(F.col("content"), 0).alias("label_magic"), _u32(F.col("content"), 4).alias("n_labels"),
-        F.col("content").alias("label_content"))
-
-    pairs = images.join(labels, ["folder", "kind", "shard"], "full_outer")
-    image_ok = ((F.col("image_magic") == IMAGE_MAGIC) & (F.col("rows") == ROWS) & (F.col("cols") == COLS)
-                & (F.col("image_length") == F.lit(16) + F.lit(IMAGE_BYTES) * F.col("n_images")))
-    label_ok = ((F.col("label_magic") == LABEL_MAGIC)
-                & (F.col("label_length") == F.lit(8) + F.col("n_labels")))
-    reason = (F.when(F.col("label_path").isNull(), "image file has no label file")
-               .when(F.col("image_path").isNull(), "label file has no image file")
-               .when(F.col("image_magic") != IMAGE_MAGIC, "image header magic is not 2051")
-               .when((F.col("rows") != ROWS) | (F.col("cols") != COLS), "image size is not 28 by 28")
-               .when(F.col("image_length") != F.lit(16) + F.lit(IMAGE_BYTES) * F.col("n_images"),
-                     "image file length disagrees with its count")
-               .when(F.col("label_magic") != LABEL_MAGIC, "label header magic is not 2049")
-               .when(F.col("label_length") != F.lit(8) + F.col("n_labels"),
-                     "label file length disagrees with its count")
-               .when(F.col("n_images") != F.col("n_labels"), "image and label counts differ"))
-    checked = pairs.withColumn("reason", reason)
-    bad = checked.where(F.col("reason").isNotNull())
-    problems = (bad.select(F.col("image_path").alias("path"), "reason").where(F.col("path").isNotNull())
-                .unionByName(bad.select(F.col("label_path").alias("path"), "reason").where(F.col("path").isNotNull()))
+        _u32(F.col("content"), 8).alias("rows"), _u32(F.col("content"), 12).alias("cols")).join(labels.select(
+            *pair, F.col("path").alias("label_path"), F.col("length").alias("label_length"),
+            _u32(F.col("content"), 0).alias("label_magic"), _u32(F.col("content"), 4).alias("n_labels")), pair, "full_outer")
+    reasons = {
+        "image file has no label file": F.col("label_path").isNull(),
+        "label file has no image file": F.col("image_path").isNull(),
+        "image header magic is not 2051": ~F.col("image_magic").eqNullSafe(F.lit(IMAGE_MAGIC)),
+        "image size is not 28 by 28": ~(F.col("rows").eqNullSafe(F.lit(ROWS)) & F.col("cols").eqNullSafe(F.lit(COLS))),
+        "image file length disagrees with its count": F.col("image_length") != F.lit(16) + F.lit(IMAGE_BYTES) * F.col("n_images"),
+        "label header magic is not 2049": ~F.col("label_magic").eqNullSafe(F.lit(LABEL_MAGIC)),
+        "label file length disagrees with its count": ~F.col("label_length").eqNullSafe(F.lit(8) + F.col("n_labels")),
+        "image and label counts differ": F.col("n_images") != F.col("n_labels")}
+    checked = headers.withColumn("reason", F.coalesce(*(F.when(wrong, F.lit(reason)) for reason, wrong in reasons.items())))
+    bad = checked.where("reason IS NOT NULL")
+    problems = (bad.select(F.explode(F.array("image_path", "label_path")).alias("path"), "reason").where("path IS NOT NULL")
                 .unionByName(unnamed))
 
-    good = checked.where(F.col("reason").isNull() & image_ok & label_ok)
-    idx = F.sequence(F.lit(0), F.col("n_images").cast("int") - 1)
-    slices = good.select(
-        F.col("image_path").alias("path"), "kind",
-        F.when(F.col("n_images") > 0, F.transform(idx, lambda i: F.struct(
-            F.substring(F.col("image_content"), i * IMAGE_BYTES + 17, IMAGE_BYTES).alias("pixel_bytes"),
-            F.substring(F.col("label_content"), i + 9, 1).alias("label_byte"))))
-         .otherwise(F.array()).alias("items"))
-    rows = slices.select("path", "kind", F.posexplode("items").alias("image_index", "item"))
-    table = rows.select("path", F.col("image_index").cast("int"), "kind",
-                        _unsigned_byte(F.col("item.label_byte")).alias("label"),
-                        F.col("item.pixel_bytes").alias("pixel_bytes"))
-    if spread:
-        table = table.repartition("path", "image_index")
-    return IdxImages(table, problems)
+    def cut(side: DataFrame, header: int, size: int, name: str) -> DataFrame:
+        """One row for each ``size`` bytes after the header of the files in valid pairs."""
+        count = ((F.col("length") - header) / size).cast("int")
+        return (side.withColumn("_at", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+                .select(*pair, "path", F.col("_at").alias("image_index"),
+                        F.substring(F.col("content"), F.col("_at") * size + header + 1, F.lit(size)).alias(name)))
+
+    valid = checked.where("reason IS NULL").select(*pair).distinct()
+    label_rows = cut(labels, 8, 1, "label_byte").join(valid, pair, "left_semi").drop("path")
+    # a merge join, as a broadcast of the labels would leave all images of a file in one task
+    table = cut(images, 16, IMAGE_BYTES, "pixel_bytes").join(label_rows.hint("merge"), [*pair, "image_index"])
+    return IdxImages(table.select("path", "image_index", "kind", _unsigned_byte(F.col("label_byte")).alias("label"), "pixel_bytes"), problems)
 
 
 def with_pixels(images: DataFrame) -> DataFrame:
