@@ -18,30 +18,46 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators.tfidf import (document_frequencies, hashed_term_frequencies, idf,
                                     term_frequencies, tfidf_weights, top_terms)
-from quarry.plans.lookup import collect_bounded
+from quarry.session import checkpoint_root
 from quarry.tables import read_table
 
-MAX_STOP_WORDS = 1_000_000
+#: Stop entries that are held in memory by every task; longer lists are joined.
+HELD_STOP_WORDS = 100_000
 VOCABULARY_CAP = 262_144
 
 
-def stop_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The distinct stop entries, checked to be a bounded list before leaving Spark."""
-    entries = stop_words.select(column).where(F.col(column).isNotNull()).distinct()
-    return sorted(collect_bounded(entries, column, MAX_STOP_WORDS))
+def stop_entries(stop_words: DataFrame, column: str = "word") -> DataFrame:
+    """(stop): the distinct entries of a stop list."""
+    return stop_words.select(F.col(column).alias("stop")).where("stop IS NOT NULL").distinct()
 
 
-def kept_terms(articles: DataFrame, stop_words: list[str], content_col: str = "content") -> DataFrame:
-    """(path, terms): each article's terms in order, stop words removed."""
+def kept_terms(articles: DataFrame, stops: DataFrame, content_col: str = "content",
+               held: int = HELD_STOP_WORDS) -> DataFrame:
+    """(path, terms): each article's terms in order, without the entries of ``stops``.
+
+    A list of more than ``held`` entries is joined to the terms, which shuffles them;
+    articles must then differ in ``path``.
+    """
     segmented = articles.select("path", T.han_latin_terms(content_col).alias("all_terms"))
-    remover = StopWordsRemover(inputCol="all_terms", outputCol="terms",
-                               stopWords=stop_words, caseSensitive=True)
-    return remover.transform(segmented).select("path", "terms")
+    first = [r.stop for r in stops.limit(held + 1).collect()]
+    if len(first) <= held:
+        remover = StopWordsRemover(inputCol="all_terms", outputCol="terms",
+                                   stopWords=sorted(first), caseSensitive=True)
+        return remover.transform(segmented).select("path", "terms")
+    # stored without its partitioning, so that adaptive execution can split common terms in the join
+    checkpoint_root(stops.sparkSession)
+    stops = stops.repartition(int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+    placed = segmented.select("path", F.posexplode_outer("all_terms").alias("pos", "term"))
+    # one row for each article and term: a common term doesn't fill a task by itself
+    known = placed.groupBy("path", "term").agg(F.collect_list("pos").alias("at")).join(stops, F.col("term") == F.col("stop"), "left")
+    kept = F.when(F.col("stop").isNull(), F.transform("at", lambda pos: F.struct(pos.alias("pos"), F.col("term").alias("term"))))
+    return (known.groupBy("path").agg(F.sort_array(F.flatten(F.collect_list(kept))).alias("kept"))
+                 .select("path", F.col("kept.term").alias("terms")))
 
 
 def _inputs(spark: SparkSession, base_dir: str):
     articles = read_table(spark, base_dir, "news_files")
-    stops = stop_list(read_table(spark, base_dir, "stop_words"))
+    stops = stop_entries(read_table(spark, base_dir, "stop_words"))
     return articles, kept_terms(articles, stops)
 
 
@@ -94,10 +110,10 @@ def news_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return tfidf_weights(_term_counts(terms), n_docs).select("path", "term", "tf", "weight")
 
 
-def keywords(articles: DataFrame, stop_words: list[str], k: int = 10) -> DataFrame:
+def keywords(articles: DataFrame, stops: DataFrame, k: int = 10) -> DataFrame:
     """(path, article, rank, term, weight): each article's top-k terms by TF-IDF rounded
     to 6 places, ties by term; N counts every article, empty ones included."""
-    terms = kept_terms(articles, stop_words)
+    terms = kept_terms(articles, stops)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
     weights = tfidf_weights(_term_counts(terms), n_docs, round_to=6)
     top = top_terms(weights, ["path"], k)
@@ -107,7 +123,7 @@ def keywords(articles: DataFrame, stop_words: list[str], k: int = 10) -> DataFra
 def news_keywords_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Top-k keywords of the stored articles (see ``keywords``)."""
     articles = read_table(spark, base_dir, "news_files")
-    return keywords(articles, stop_list(read_table(spark, base_dir, "stop_words")), k)
+    return keywords(articles, stop_entries(read_table(spark, base_dir, "stop_words")), k)
 
 
 def keywords_job(spark: SparkSession, articles_path: str, stop_words_path: str, k: int = 10) -> DataFrame:
@@ -115,7 +131,7 @@ def keywords_job(spark: SparkSession, articles_path: str, stop_words_path: str,
     one article, and the stop list is a text file with one entry per line."""
     from quarry.sources.files import scan_text_lines, scan_whole_files
     articles = scan_whole_files(spark, articles_path)
-    return keywords(articles, stop_list(scan_text_lines(spark, stop_words_path), "value"), k)
+    return keywords(articles, stop_entries(scan_text_lines(spark, stop_words_path), "value"), k)
 
 
 def news_keywords_hashed(spark: SparkSession, base_dir: str, num_buckets: int = 100_000,

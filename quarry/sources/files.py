@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,12 +15,19 @@ def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """(path, content): one row per file, the whole file as text.
 
     The file path comes from the hidden ``_metadata`` column, percent-decoded so
-    that names with spaces, '+', '%' or Han characters come out as stored.
+    that names with spaces, '+', '%' or Han characters come out as stored.  Spark's
+    readers pass over empty files; they are added from the list of files.
     """
+    def as_stored(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("path")
+
     raw = spark.read.text(path, wholetext=True)
-    encoded = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return raw.select(decoded.alias("path"), F.col("value").alias("content"))
+    filled = raw.select(as_stored(F.col("_metadata.file_path")), F.col("value").alias("content"))
+    files = spark.read.format("binaryFile").load(path)
+    # the list writes file:///a where the readers write file:/a
+    listed = spark.createDataFrame([(name.replace(":///", ":/", 1),) for name in files.inputFiles()], "name string")
+    empty = listed.select(as_stored(F.col("name"))).join(files.select(as_stored(F.col("_metadata.file_path"))), "path", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 
 def scan_json_array(spark: SparkSession, path: str, schema=None) -> DataFrame:

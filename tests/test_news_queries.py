@@ -70,3 +70,12 @@ def test_vocabulary_agrees_with_count_vectorizer(spark, small_dir):
         assert len(ours) == len(theirs)
         cut = min(ours.values())
         assert {t for t, n in ours.items() if n > cut} <= set(theirs)
+
+
+def test_long_stop_lists_are_joined_with_the_same_result(spark, small_dir):
+    from quarry.queries.news import kept_terms, stop_entries
+    from quarry.tables import read_table
+    articles = read_table(spark, small_dir, "news_files")
+    stops = stop_entries(read_table(spark, small_dir, "stop_words"))
+    held, joined = ({r.path: r.terms for r in kept_terms(articles, stops, held=n).collect()} for n in (1000, 3))
+    assert held == joined and any(held.values())

@@ -14,7 +14,7 @@ def test_whole_files_keep_odd_names(spark, tmp_path):
         (tmp_path / name).write_text("" if name == "empty.txt" else f"line one {i}\n\nline two\n", encoding="utf-8")
     got = {os.path.basename(r.path.replace("file:", "")): r.content
            for r in files.scan_whole_files(spark, str(tmp_path / "*.txt")).collect()}
-    assert set(got) == set(names) - {"empty.txt"}
+    assert set(got) == set(names) and got["empty.txt"] == ""
     assert got["q3+q4 50% 22.txt"] == "line one 1\n\nline two\n"
 
 
@@ -133,3 +133,13 @@ def test_idx_to_csv_job_over_binary_files(spark, tmp_path):
                    for l in open(os.path.join(out, f)).read().splitlines())
     want = sorted(",".join(map(str, [lab] + list(px))) for lab, px in zip([4, 0, 9], pixels))
     assert lines == want
+
+
+def test_empty_articles_count_in_keyword_weights(spark, tmp_path):
+    import math
+    from quarry.queries import news
+    for name, text in (("a", "apple pear"), ("b", "pear"), ("c", "")):
+        (tmp_path / f"{name}.txt").write_text(text)
+    (tmp_path / "stops").write_text("the\n")
+    got = {(r.article, r.term): r.weight for r in news.keywords_job(spark, str(tmp_path / "*.txt"), str(tmp_path / "stops")).collect()}
+    assert got[("a.txt", "apple")] == round(math.log(4 / 2), 6)

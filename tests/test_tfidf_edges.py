@@ -8,8 +8,12 @@ from quarry.operators.tfidf import term_frequencies, tfidf_weights, top_terms
 from quarry.queries import news
 
 
+def stop_table(spark, entries):
+    return spark.createDataFrame([(e,) for e in entries], "stop string")
+
+
 def _keywords(spark, articles, stops):
-    terms = news.kept_terms(articles, stops)
+    terms = news.kept_terms(articles, stop_table(spark, stops))
     tf = term_frequencies(terms.select("path", F.explode("terms").alias("term")), ["path"])
     weights = tfidf_weights(tf, articles.count(), round_to=6)
     return {(r.path, r.rank): (r.term, r.weight) for r in top_terms(weights, ["path"], 10).collect()}
@@ -36,7 +40,7 @@ def test_edge_articles(spark):
 
 def test_term_in_every_document_weighs_zero(spark):
     articles = spark.createDataFrame([("x", "共同 a"), ("y", "共同 b")], "path string, content string")
-    terms = news.kept_terms(articles, [])
+    terms = news.kept_terms(articles, stop_table(spark, []))
     tf = term_frequencies(terms.select("path", F.explode("terms").alias("term")), ["path"])
     w = {(r.path, r.term): r.weight for r in tfidf_weights(tf, 2).collect()}
     assert w[("x", "共同")] == math.log(3 / 3) == 0.0
