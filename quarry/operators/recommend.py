@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def key_rule_is_test(user: Column, item: Column, buckets: int = 5) -> Column:
-    """Deterministic split on the ids: ``(31 * user + 17 * item) mod buckets == 0`` is test.
+def key_rule_is_test(user: Column, item: Column, buckets: int = 5, part: int = 0) -> Column:
+    """Deterministic split on the ids: ``(31 * user + 17 * item) mod buckets == part`` is test.
 
     Arithmetic is in 64 bits, so 32-bit ids cannot overflow; every line of one
     (user, item) pair lands on the same side.
     """
     mixed = F.lit(31) * user.cast("bigint") + F.lit(17) * item.cast("bigint")
-    return F.pmod(mixed, F.lit(buckets)) == 0
+    return F.pmod(mixed, F.lit(buckets)) == part
 
 
 def seeded_random_is_test(row_key: Column, seed: int, test_share: float = 0.2) -> Column:
@@ -74,6 +74,31 @@ def als_fit_predict(train: DataFrame, test: DataFrame, rank: int = 10, reg_param
     return AlsResult(model, offset, predicted, scored, dropped)
 
 
+def search_parameters(train: DataFrame, validation: DataFrame, test: DataFrame, ranks: tuple[int, ...],
+                      reg_params: tuple[float, ...]) -> DataFrame:
+    """One row per candidate: (rank, reg_param, scored, rmse, best, test_rmse).
+
+    Each candidate is fitted on ``train`` and measured on the ``validation`` rows whose
+    user and item it knows.  The best one is fitted again on both and measured on
+    ``test``.  Without rows to score there is no error and no best candidate.
+    """
+    def error(known: DataFrame, asked: DataFrame, rank: int, reg_param: float) -> tuple[int, float | None]:
+        if known.isEmpty():
+            return 0, None
+        found = held_out_error(als_fit_predict(known, asked, rank, reg_param).predicted).first()
+        return found["scored"], found["rmse"]
+
+    train, validation = train.persist(), validation.persist()
+    tried = {(rank, reg): error(train, validation, rank, reg) for rank in ranks for reg in reg_params}
+    measured = [c for c in tried if tried[c][1] is not None]
+    best = min(measured, key=lambda c: tried[c][1]) if measured else None
+    final = error(train.unionByName(validation), test, *best)[1] if best else None
+    train.unpersist()
+    validation.unpersist()
+    rows = [(*c, *found, c == best, final if c == best else None) for c, found in tried.items()]
+    return train.sparkSession.createDataFrame(rows, "rank int, reg_param double, scored long, rmse double, best boolean, test_rmse double")
+
+
 def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction") -> Column:
     err = F.col(prediction).cast("double") - F.col(label).cast("double")
     return F.sqrt(F.avg(err * err))

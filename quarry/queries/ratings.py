@@ -67,6 +67,18 @@ def als_top10_items_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.top_items_per_user(result.model, 10, result.offset)
 
 
+def als_parameter_search(spark: SparkSession, base_dir: str, ranks: tuple[int, ...] = (5, 10),
+                         reg_params: tuple[float, ...] = (0.01, 0.1, 0.3)) -> DataFrame:
+    """The error of every rank and regularisation on validation ratings, and the best one's on test ratings.
+
+    The id rule deals valid ratings into fifths: one for testing, one for validation.
+    """
+    valid = parsed_ratings(spark, base_dir).valid
+    test = R.key_rule_is_test(F.col("user"), F.col("item"))
+    validation = R.key_rule_is_test(F.col("user"), F.col("item"), part=1)
+    return R.search_parameters(valid.where(~test & ~validation), valid.where(validation), valid.where(test), ranks, reg_params)
+
+
 # --- SQL stating the same results (DuckDB) -------------------------------------------------
 
 VALID_RATINGS_SQL = r"""

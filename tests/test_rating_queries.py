@@ -77,3 +77,17 @@ def test_null_lines_are_set_aside(spark):
     assert ratings.valid.count() == 1 and ratings.invalid.count() == 1
     digits = parse_labeled_csv(spark.createDataFrame([("x", None)], "path string, value string"))
     assert digits.valid.count() == 0 and digits.invalid.count() == 1
+
+
+def test_parameter_search_picks_the_lowest_error(spark, small_dir):
+    from quarry.queries.ratings import als_parameter_search
+    rows = als_parameter_search(spark, small_dir, ranks=(2,), reg_params=(0.01, 0.3)).collect()
+    best = [r for r in rows if r.best]
+    assert len(rows) == 2 and len(best) == 1 and best[0].rmse == min(r.rmse for r in rows)
+    assert [r.test_rmse is not None for r in rows] == [r.best for r in rows]
+
+
+def test_parameter_search_without_ratings(spark):
+    from quarry.operators.recommend import search_parameters
+    none = spark.createDataFrame([], "user int, item int, rating float")
+    assert [tuple(r) for r in search_parameters(none, none, none, (5,), (0.1,)).collect()] == [(5, 0.1, 0, None, False, None)]
