@@ -52,20 +52,28 @@ def kafka_word_totals_changed_only(spark: SparkSession, base_dir: str) -> DataFr
     return W.last_emitted(spark, f"{folder}/sink")
 
 
-def stream_state_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(batch_id, rank, word, total): the first ten entries of the state after each batch."""
-    folder = _run_totals(spark, W.topic_words(_topic(spark, base_dir)), "topic-snapshots", "complete",
-                         snapshot_rows=10)
+def kafka_hourly_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(hour, word, total) of all topic messages, late ones counted in the hour they belong to."""
+    folder = scratch_folder(spark, "topic-hours")
+    W.run_to_end(W.start_totals(W.hourly_totals(_topic(spark, base_dir)), f"{folder}/sink", f"{folder}/checkpoint",
+                                mode="update", available_now=True))
+    return W.last_emitted(spark, f"{folder}/sink", ("hour", "word"))
+
+
+def state_snapshots(records: DataFrame) -> DataFrame:
+    """(batch_id, rank, word, total): the first ten entries of the state after each batch of
+    ``records``, a stream of topic messages that is read to its present end."""
+    spark = records.sparkSession
+    folder = _run_totals(spark, W.topic_words(records), "topic-snapshots", "complete", snapshot_rows=10)
     snaps = spark.read.parquet(f"{folder}/sink_snapshots")
     return snaps.select(F.col("batch_id").cast("bigint"), F.col("rank").cast("int"), "word", "total")
 
 
-def stream_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(batch_id, word, cnt): counts within each micro-batch, without running state."""
+def batch_word_counts(records: DataFrame) -> DataFrame:
+    """(batch_id, word, cnt): counts within each micro-batch of ``records``, without running state."""
+    spark = records.sparkSession
     folder = scratch_folder(spark, "topic-batch-counts")
-    query = W.start_batch_counts(W.topic_words(_topic(spark, base_dir)), f"{folder}/sink",
-                                 f"{folder}/checkpoint", available_now=True)
-    W.run_to_end(query)
+    W.run_to_end(W.start_batch_counts(W.topic_words(records), f"{folder}/sink", f"{folder}/checkpoint", available_now=True))
     return spark.read.parquet(f"{folder}/sink").select(F.col("batch_id").cast("bigint"), "word", "cnt")
 
 

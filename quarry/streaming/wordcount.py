@@ -35,6 +35,18 @@ def topic_words(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull()).select(F.explode(T.split_whitespace_runs(text)).alias("word"))
 
 
+def hourly_totals(records: DataFrame) -> DataFrame:
+    """(hour, word, total): tokens per UTC hour of the records' own timestamps.
+
+    There is no watermark: however late a record arrives, it corrects its hour.  A record
+    that is delivered again, at the same partition and offset, doesn't count again.
+    """
+    once = records.dropDuplicates(["topic_partition", "record_offset"]).where("value IS NOT NULL")
+    tokens = F.explode(T.split_whitespace_runs(T.decode_utf8(F.col("value"))))
+    return (once.select(F.window("ts", "1 hour")["start"].alias("hour"), tokens.alias("word"))
+                .groupBy("hour", "word").agg(F.count(F.lit(1)).alias("total")))
+
+
 def line_words(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per token of each line, cut at single spaces; empty lines are kept."""
     return lines.select(F.explode(T.split_single_space(value_col)).alias("word"))
@@ -127,10 +139,10 @@ def latest_snapshot(spark: SparkSession, sink_folder: str) -> DataFrame:
     return batches.where(F.col("batch_id") == last).select("word", "total")
 
 
-def last_emitted(spark: SparkSession, sink_folder: str) -> DataFrame:
-    """For each word, the row of the last batch that emitted it (``update`` mode)."""
+def last_emitted(spark: SparkSession, sink_folder: str, keys: tuple[str, ...] = ("word",)) -> DataFrame:
+    """For each word, or other ``keys``, the row of the last batch that emitted it (``update`` mode)."""
     batches = read_batches(spark, sink_folder)
-    return batches.groupBy("word").agg(F.max_by("total", "batch_id").alias("total"))
+    return batches.groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total"))
 
 
 def run_to_end(query: StreamingQuery) -> None:

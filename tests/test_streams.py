@@ -38,20 +38,57 @@ def test_topic_totals(spark, odd_dir, query):
     assert got == dict(_python_totals(odd_dir))
 
 
-def test_snapshots_and_batch_counts(spark, small_dir):
+def test_snapshots_and_batch_counts(spark, small_dir, tmp_path):
+    from quarry.streaming.sources import landed_files
     totals = _python_totals(small_dir)
-    snaps = Q.stream_state_snapshots(spark, small_dir).collect()
+    landing = str(tmp_path / "landing")
+    records = spark.read.parquet(f"{small_dir}/topic_records.parquet")
+    records.repartition(3, "record_offset").write.parquet(landing)
+    stream = lambda: landed_files(spark, landing, max_files_per_trigger=1)
+    snaps = Q.state_snapshots(stream()).collect()
     last = max(r.batch_id for r in snaps)
+    assert len({r.batch_id for r in snaps}) == 3
     top = sorted((r.rank, r.word, r.total) for r in snaps if r.batch_id == last)
     want = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert [(w, t) for _, w, t in top] == want
-    counts = Q.stream_batch_word_counts(spark, small_dir).collect()
+    counts = Q.batch_word_counts(stream()).collect()
+    assert len({r.batch_id for r in counts}) == 3
     summed = {}
     for r in counts:
         summed[r.word] = summed.get(r.word, 0) + r.cnt
     assert summed == dict(totals)
 
 
+def test_hourly_totals_match_python(spark, odd_dir):
+    import duckdb
+    from collections import Counter
+    from tests.bruteforce import jvm_split
+    rows = duckdb.sql(f"SELECT DISTINCT ON (topic_partition, record_offset) epoch_us(ts)::BIGINT, value "
+                      f"FROM read_parquet('{odd_dir}/topic_records.parquet')").fetchall()
+    want = Counter()
+    for us, value in rows:
+        if value is not None:
+            want.update((us // 3_600_000_000 * 3600, w) for w in jvm_split(bytes(value).decode("utf-8", "replace"), r"[ \t\n\x0b\f\r]+"))
+    got = Q.kafka_hourly_word_totals(spark, odd_dir).selectExpr("unix_timestamp(hour) AS hour", "word", "total").collect()
+    assert len(got) == len(want) and {(r.hour, r.word): r.total for r in got} == dict(want)
+
+
+def test_a_late_or_repeated_record_corrects_its_hour(spark, tmp_path):
+    """Made-up records: the second file holds a late one and one delivered again."""
+    from datetime import datetime
+    from quarry.streaming import sources as S
+    from quarry.streaming import wordcount as W
+    schema = "topic_partition int, record_offset long, ts timestamp, key binary, value binary"
+    first = (0, 0, datetime(2026, 11, 2, 10, 59), None, b"a b")
+    for name, rows in (("one", [first, (0, 1, datetime(2026, 11, 9), None, b"a")]),
+                       ("two", [first, (0, 2, datetime(2026, 11, 2, 10, 0), None, b"a")])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+        stream = S.landed_files(spark, str(tmp_path / "landing" / "*"), schema)
+        W.run_to_end(W.start_totals(W.hourly_totals(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"), mode="update", available_now=True))
+    got = W.last_emitted(spark, str(tmp_path / "out"), ("hour", "word")).selectExpr("date_format(hour, 'd HH') AS hour", "word", "total")
+    assert {tuple(r) for r in got.collect()} == {("2 10", "a", 2), ("2 10", "b", 1), ("9 00", "a", 1)}
+
+
 def test_hand_written_restart(spark, tmp_path):
     """Made-up lines: `a b a`, restart, then `b c`."""
     from pyspark.sql import functions as F
