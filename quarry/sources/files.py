@@ -38,12 +38,19 @@ def scan_json_array(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
-def scan_json_elements(spark: SparkSession, path: str) -> DataFrame:
-    """One row per element of JSON files that each hold one array over several lines, as a
-    variant ``v``, so that each value keeps the type it has in the file."""
-    whole = spark.read.option("multiLine", True).option("singleVariantColumn", "v").json(path)
-    whole.createOrReplaceTempView("quarry_json_files")
-    return spark.sql("SELECT e.value AS v FROM quarry_json_files f, LATERAL variant_explode(f.v) e")
+def scan_json_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The fields ``names`` of each element of JSON files that each hold one array over
+    several lines, as variants, so that each value keeps the type it has in the file.
+
+    Each value is a variant of its own, as one variant can't hold a large file.  The reader
+    gives up on files with elements that aren't objects and returns their text; it is parsed
+    again, and those elements have null fields.  What is no JSON array then is an error.
+    """
+    fields = spark.read.schema(", ".join(f"`{name}` variant" for name in names) + ", _text string")
+    read = fields.options(multiLine=True, columnNameOfCorruptRecord="_text").json(path)
+    elements = F.from_json(F.ltrim("_text", F.lit("\ufeff")), "array<variant>", {"mode": "FAILFAST"})
+    again = F.transform(elements, lambda v: F.struct(*(F.variant_get(v, f"$['{name}']", "variant").alias(name) for name in names)))
+    return read.select(F.inline(F.when(F.col("_text").isNull(), F.array(F.struct(*names))).otherwise(again)))
 
 
 def scan_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:

@@ -34,7 +34,11 @@ def _variant_kind(v: Column) -> Column:
 
 def json_field(v: Column, name: str, kind: str) -> Column:
     """Field ``name`` of a parsed object when its JSON type is ``kind``, else null."""
-    sub = F.variant_get(v, f"$['{name}']", "variant")
+    return json_value(F.variant_get(v, f"$['{name}']", "variant"), kind)
+
+
+def json_value(sub: Column, kind: str) -> Column:
+    """A parsed value when its JSON type is ``kind``, else null."""
     t = _variant_kind(sub)
     if kind == JSON_INTEGER:
         return F.when(t == "BIGINT", F.variant_get(sub, "$", "bigint"))

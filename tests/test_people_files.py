@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 from quarry.queries.people import people_salary_files, people_salary_mismatches
+from quarry.sources.files import scan_json_fields
 
 
 def test_join_from_multi_line_json_files(spark, tmp_path):
@@ -14,6 +17,28 @@ def test_join_from_multi_line_json_files(spark, tmp_path):
     assert Counter(tuple(r) for r in rows) == Counter({(1, "Ann", 30, 10.0, 12.0): 2, (2, "Bob", None, None, 7.5): 1, (None, "Cy", None, None, None): 1})
 
 
+def test_no_element_of_a_large_file_is_lost(spark, tmp_path):
+    with (tmp_path / "large.json").open("w") as file:  # 144 MB, more than one variant can hold
+        file.write("[" + ",\n".join(f'{{"id": {i}, "note": "{"x" * 4_000_000}"}}' for i in range(36)) + "]")
+    ids = scan_json_fields(spark, str(tmp_path / "large.json"), ["id"]).selectExpr("CAST(id AS bigint)").collect()
+    assert sorted(r.id for r in ids) == list(range(36))
+
+
+def test_json_elements_that_are_no_objects(spark, tmp_path):
+    for i, odd in enumerate(("5", "null", '"x"', "[1]", '[{"id": 7}]', "{}")):
+        (tmp_path / f"{i}.json").write_text(f'[{{"id": 1}},\n {odd}, {{"id": 2.5}}]', "utf-8-sig" if i % 2 else "utf-8")
+        (tmp_path / f"{i}-alone.json").write_text(f"[{odd}]")
+    found = scan_json_fields(spark, str(tmp_path), ["id", "name"]).collect()
+    assert Counter((r.id and str(r.id), r.name) for r in found) == Counter({("1", None): 6, ("2.5", None): 6, (None, None): 12})
+
+
+def test_broken_json_files_are_errors(spark, tmp_path):
+    for i, text in enumerate(('[{"id": 1},\n {"id"', '[{"id": {"a": 1, "a": 2}},\n {"id": 3}]')):  # broken for the test
+        (tmp_path / f"{i}.json").write_text(text)
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            scan_json_fields(spark, str(tmp_path / f"{i}.json"), ["id"]).collect()
+
+
 def test_mismatched_ids(spark, tmp_path):
     people = ['{"id":1,"name":"Ann"}', '{"id":2,"name":"Bob"}', '{"id":2,"name":"BOB"}', '{"id":3,"name":null}', '{"name":"x"}']
     salaries = ['{"id":1,"name":"Ann"}', '{"id":1,"name":"Ann "}', '{"id":2,"name":"bob"}', '{"id":4,"name":"Dee"}', '{"id":4,"name":"Dee"}']
