@@ -26,8 +26,8 @@ PATTERN = re.compile(r"""
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<phone>(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d))
 """, re.VERBOSE)
-#: Nothing to replace without a digit or an at sign; most texts are told apart by this alone.
-POSSIBLE = re.compile("[0-9@]")
+#: Nothing to replace without one of these; most texts are told apart by this alone.
+POSSIBLE = re.compile("[0-9@]|AKIA|password=|token")
 
 ALPHABETS = {c: alphabet for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in alphabet}
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
