@@ -16,20 +16,29 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PATTERN = re.compile(r"""
-    (?P<email>[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))
-  | (?P<secret>\bAKIA[A-Z0-9]{16}\b | (?<=password=)[^\s"']{6,} | (?<=token\s=\s")[^\s"]{16,} | (?<=token=)[^\s"']{16,})
-  | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
-  | (?P<iban>\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-  | (?P<card>(?<![\d.])\d(?:[ -]?\d){12,18}(?!\.?\d))
-  | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<phone>(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d))
-""", re.VERBOSE)
+PATTERNS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
+    "email": r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])",
+    "secret": r"""\bAKIA[A-Z0-9]{16}\b | (?<=password=)[^\s"']{6,} | (?<=token\s=\s")[^\s"]{16,} | (?<=token=)[^\s"']{16,}""",
+    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
+    "iban": r"\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b",
+    "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\.?\d)",
+    "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
+    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+}.items()}
+ANY = re.compile("|".join(f"(?P<{kind}>{pattern.pattern})" for kind, pattern in PATTERNS.items()), re.VERBOSE)
+KINDS = list(PATTERNS)
 #: Nothing to replace without one of these; most texts are told apart by this alone.
 POSSIBLE = re.compile("[0-9@]|AKIA|password=|token")
 
 ALPHABETS = {c: alphabet for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in alphabet}
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 
 
@@ -76,6 +85,16 @@ def remainder97(iban: str) -> int:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
 
 
+def leading_iban(found: str) -> str:
+    """The valid IBAN that ``found`` starts with, or "": a short code or an amount may follow it.
+
+    It has its country's length.  Otherwise it may end with any word.
+    """
+    own = [m.end() for m in re.finditer("[A-Z0-9]", found)][IBAN_LENGTHS.get(found[:2], len(found) + 1) - 1:][:1]
+    words = [m.end() for m in re.finditer("[A-Z0-9]+", found) if m.end() >= 12]
+    return next((found[:end] for end in own + words[::-1] if remainder97(found[:end].replace(" ", "")) == 1), "")
+
+
 def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     """The pseudonym of a found value, or None where it isn't valid for its kind."""
     if kind == "ip":
@@ -98,8 +117,6 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         return "".join(next(new) if c.isdigit() else c for c in found)
     if kind == "iban":
         plain = found.replace(" ", "")
-        if remainder97(plain) != 1:
-            return None
         body = by_character(plain[4:], key, kind)
         new = iter(plain[:2] + f"{98 - remainder97(plain[:2] + '00' + body):02}" + body)
         return "".join(c if c == " " else next(new) for c in found)
@@ -107,19 +124,30 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return found[:fixed] + by_character(found[fixed:], key, kind)
 
 
+def replacement(text: str, at: int, first: str, key: bytes) -> tuple[str, str | None]:
+    """The value at ``at`` and its pseudonym, by the kind ``first`` or the next that it is valid for."""
+    for kind in KINDS[KINDS.index(first):]:
+        if match := PATTERNS[kind].match(text, at):
+            found = leading_iban(match.group()) if kind == "iban" else match.group()
+            if found and (new := pseudonym(kind, found, key)) is not None:
+                return found, new
+    return "", None
+
+
 def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
     """``text`` with its personal data replaced, and how many values that were."""
     if not text or not POSSIBLE.search(text):
         return text, 0
-    count = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        new = pseudonym(match.lastgroup, match.group(), key)
-        count += new is not None
-        return match.group() if new is None else new
-
-    return PATTERN.sub(replace, text), count
+    parts, done, at = [], 0, 0
+    while match := ANY.search(text, at):
+        at = match.start()
+        found, new = replacement(text, at, match.lastgroup, key)
+        if new is None:
+            at += 1  # another value may start inside
+            continue
+        parts += text[done:at], new
+        done = at = at + len(found)
+    return "".join([*parts, text[done:]]), len(parts) // 2
 
 
 def pseudonymise(text: Column, key: bytes) -> Column:
