@@ -20,11 +20,15 @@ PATTERNS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
     "email": r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])",
     "secret": r"""\bAKIA[A-Z0-9]{16}\b | (?<=password=)[^\s"']{6,} | (?<=token\s=\s")[^\s"]{16,} | (?<=token=)[^\s"']{16,}""",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
+    "date": r"""(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])
+        | (?<![\d./-])(?:\d\d?\.\d\d?\.|\d\d?/\d\d?/|\d\d?-\d\d?-)\d{4}(?![\d/-]|\.\d)""",
     "iban": r"\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    # numbers of +1, +33 and +34 have a fixed length; others end before a date or a card number
+    "phone": r"""(?<!\d)\+(?:1(?:[ .()/-]{0,3}\d){10} | 3[34](?:\ ?\(0\))?(?:[ .()/-]{0,3}\d){9}
+            | [1-9](?:(?!\ (?:\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4}|\d{4}(?:[ -]\d{4}){3}(?![ -]?\d)|\d{13}))[ .()/-]{0,3}\d){7,14})(?!\d)
+        | (?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)""",
 }.items()}
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern.pattern})" for kind, pattern in PATTERNS.items()), re.VERBOSE)
 KINDS = list(PATTERNS)
@@ -32,6 +36,7 @@ KINDS = list(PATTERNS)
 POSSIBLE = re.compile("[0-9@]|AKIA|password=|token")
 
 ALPHABETS = {c: alphabet for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in alphabet}
+COUNTRY_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: Characters of an IBAN by country.
 IBAN_LENGTHS = {country: length for length, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -103,11 +108,18 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
             return None
         return ".".join(map(str, permuted(int.from_bytes(octets, "big"), 1 << 32, key, kind).to_bytes(4, "big")))
     if kind == "date":
+        mark, parts = re.search(r"\D", found)[0], re.split(r"\D", found)
+        order = "ymd" if len(parts[0]) == 4 else "mdy" if int(parts[1]) > 12 else "dmy"
+        value = dict(zip(order, map(int, parts)))
         try:
-            day = date.fromisoformat(found).toordinal() - FIRST_DAY
+            day = date(value["y"], value["m"], value["d"]).toordinal() - FIRST_DAY
         except ValueError:
             return None
-        return date.fromordinal(FIRST_DAY + permuted(day, DAYS, key, kind)).isoformat() if 0 <= day < DAYS else None
+        if not 0 <= day < DAYS:
+            return None
+        new = date.fromordinal(FIRST_DAY + permuted(day, DAYS, key, kind))
+        value = {"y": new.year, "m": new.month, "d": new.day}
+        return mark.join(f"{value[part]:0{min(map(len, parts))}}" for part in order)
     if kind == "card":
         digits = re.sub(r"\D", "", found)
         if luhn(digits) % 10:
@@ -120,7 +132,8 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         body = by_character(plain[4:], key, kind)
         new = iter(plain[:2] + f"{98 - remainder97(plain[:2] + '00' + body):02}" + body)
         return "".join(c if c == " " else next(new) for c in found)
-    fixed = re.match(r"AKIA|\+\d{1,3}(?=\D)|", found).end()  # what only says which kind or country it is
+    known = COUNTRY_CODE.match(found) if kind == "phone" else re.match("AKIA", found)
+    fixed = known.end() if known else 0  # what only says which kind or country it is
     return found[:fixed] + by_character(found[fixed:], key, kind)
 
 
@@ -154,6 +167,8 @@ def pseudonymise(text: Column, key: bytes) -> Column:
     """A struct of ``text`` with pseudonyms and ``replaced``, their number.
 
     Emails keep their domain, and formats keep their punctuation.  A null text stays null.
+    Phone numbers are found with a plus sign and country code, or as three, three and four
+    digits; dates with a year of four digits, where 1/2/2000 counts as the first of February.
     Whoever has ``key`` (16 to 64 bytes) can link pseudonyms across runs.
     """
     @F.pandas_udf("text string, replaced long")
