@@ -184,13 +184,11 @@ def _links(members: DataFrame, percent: int, words: int) -> DataFrame:
     return found.withColumnsRenamed({"a": "node", "b": "component"}).unionByName(joined)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, words: int = 5) -> DataFrame:
-    """One row per row of ``docs``: its id, ``text_hash``, ``n_shingles`` and ``component_id``.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int, words: int) -> DataFrame:
+    """(id, text_hash, size, component_id, rows, kept) for each row of ``docs``.
 
-    Two texts link when their sets of ``words``-word shingles have a Jaccard similarity of
-    ``percent`` or more; ``component_id`` is the smallest id that links reach.  Texts
-    without words have no shingles and link with nothing, not even with each other.  Null
-    ids only count where a component has no other.  An empty table gives an empty table.
+    ``rows`` counts the component's rows.  ``kept`` marks the row with its smallest id, and of
+    those with the smallest hash; rows equal in both are all marked.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
@@ -217,17 +215,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     labelled = checkpointed(rows.join(links, F.col("set_key") == F.col("node"), "left")
                             .select("id", "text_hash", "size", F.coalesce("component", "set_key").alias("component")))
-    wordless = labelled.where("size = 0").withColumn("component_id", F.col("id"))
+    wordless = labelled.where("size = 0").withColumns({"component_id": F.col("id"), "rows": F.lit(1).cast("long"), "kept": F.lit(True)})
     worded = labelled.where("size > 0")
-    groups = worded.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("rows"))
-    named = join_groups(worded, groups, "component", "rows")
-    columns = [F.col("id").alias(id_col), "text_hash", F.col("size").alias("n_shingles"), "component_id"]
+    first = F.min(F.struct(F.col("id").isNull(), "id", "text_hash"))
+    groups = worded.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("rows"), first.alias("first"))
+    named = (join_groups(worded, groups, "component", "rows")
+             .withColumn("kept", F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))))
+    columns = ["id", "text_hash", "size", "component_id", "rows", "kept"]
     return named.select(columns).unionByName(wordless.select(columns))
 
 
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, words: int = 5) -> DataFrame:
+    """One row per row of ``docs``: its id, ``text_hash``, ``n_shingles`` and ``component_id``.
+
+    Two texts link when their sets of ``words``-word shingles have a Jaccard similarity of
+    ``percent`` or more; ``component_id`` is the smallest id that links reach.  Texts
+    without words have no shingles and link with nothing, not even with each other.  Null
+    ids only count where a component has no other.  An empty table gives an empty table.
+    """
+    return _grouped(docs, id_col, text_col, percent, words).select(
+        F.col("id").alias(id_col), "text_hash", F.col("size").alias("n_shingles"), "component_id")
+
+
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, words: int = 5) -> DataFrame:
     """``docs`` with one document of each component of near duplicates, all columns kept."""
-    keyed = with_key(docs, id_col, text_col)
-    found = near_duplicates(docs, id_col, text_col, percent, words).withColumnRenamed(id_col, "id")
-    dropped = checkpointed(found.where("NOT id <=> component_id").select("id", "text_hash"))
-    return without(keyed, dropped, ["id", "text_hash"]).select("doc.*")
+    keyed, key = with_key(docs, id_col, text_col), ["id", "text_hash"]
+    found = _grouped(docs, id_col, text_col, percent, words).where("rows > 1")
+    copies = checkpointed(found.groupBy(key).agg(F.max("kept").alias("kept"), F.count("*").alias("times")).where("NOT kept OR times > 1"))
+    rest, repeated = without(keyed, copies, key), copies.where("kept")
+    if not repeated.isEmpty():
+        near, _ = split_by_key(keyed, repeated, key)
+        rest = rest.unionByName(near.join(repeated, same_row(near, repeated, key), "left_semi").dropDuplicates(key))
+    return rest.select("doc.*")

@@ -65,6 +65,15 @@ def test_near_duplicates_match_all_pairs(docs, no_docs):
     assert {i for i, in rows_of(left, "doc_id")} == {i for i, _, c in want if i is not None and c == i}
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    base = [" ".join(f"{topic}{i}" for i in range(40)) for topic in ("null", "same", "row", "other", "mixed")]
+    ids = {"null": (None, None, None), "same": (5, 5, 6), "row": (7, 7, 7), "other": (5, 8, 9), "mixed": (None, 3, None)}
+    rows = [(i, text if topic == "row" else f"{text} {end}", topic) for (topic, own), text in zip(ids.items(), base) for i, end in zip(own, "abc")]
+    table = spark.createDataFrame([*rows, (None, "", "no words"), (None, "", "no words")], "doc_id long, text string, topic string")
+    left = rows_of(without_near_duplicates(table), "topic", "doc_id")
+    assert Counter(left) == Counter({("null", None): 1, ("same", 5): 1, ("row", 7): 1, ("other", 5): 1, ("mixed", 3): 1, ("no words", None): 2})
+
+
 def test_similar_sets_always_share_enough_signatures():
     rng = np.random.default_rng(1)
     for _ in range(400):
