@@ -9,8 +9,6 @@ for each side.  No document is shuffled, and only the last sequence needs paddin
 
 from __future__ import annotations
 
-import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,62 +21,43 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.rows import stored
+from quarry.llm.word_tokens import ByteLevelBpe, Words, gathered
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 500_000
-#: Where a word's tokens may depend on its neighbours: white space after a space, or special strings.
-NOT_BY_WORD = re.compile(r" (?:\s|\Z)|<\|")
 
+@lru_cache(2)
+def byte_level_bpe(tokenizer_json: str) -> ByteLevelBpe:
+    return ByteLevelBpe(tokenizer_json)
 
-class WordEncoder(dict):
-    """Ids of a byte-level BPE tokenizer as bytes, remembered for each word led by a space.
-
-    Its pre-tokeniser starts a new word at every space before other text, so a text can be
-    encoded word by word.  Texts where that may not hold are encoded whole.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.latest: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __missing__(self, word: str) -> bytes:
-        return self.latest[word]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [None if NOT_BY_WORD.search(t) else t.split(" ") for t in texts]
-        new = list({w for words in cut if words for w in words[1:] if w not in self})
-        self.latest = dict(zip(new, self.ids([" " + w for w in new])))
-        if len(self) < REMEMBERED:
-            self.update(self.latest)
-        first = self.ids([words[0] if words else t for t, words in zip(texts, cut)])
-        return [b"".join((start, *map(self.__getitem__, words[1:]))) if words else start for start, words in zip(first, cut)]
 
+def token_ids(tokenizer: ByteLevelBpe, texts: pa.StringArray, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 500 texts at a time: their places in ``texts``, their numbers of tokens and all ids.
 
-@lru_cache(2)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+    Each distinct word of ``texts`` is encoded once.
+    """
+    words = Words(texts, tokenizer.special)
+    ids, lengths = tokenizer.encode(words)
+    ids, lengths = np.append(ids, np.uint32(end_id)), np.append(lengths, 1)
+    starts, end = np.cumsum(lengths) - lengths, len(lengths) - 1
+    for at in range(0, len(texts), 500):
+        cuts = words.starts[at:at + 501]
+        index = np.insert(words.index[cuts[0]:cuts[-1]], cuts[1:] - cuts[0], end)
+        tokens = np.add.reduceat(lengths[index], cuts[:-1] - cuts[0] + np.arange(len(cuts) - 1))
+        yield words.order[at:at + 500], tokens, gathered(ids, starts[index], lengths[index])
 
 
 def _tokenised(tokenizer, end_id: int, id_type: pa.DataType):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = word_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        bpe, part, before = byte_level_bpe(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                docs = batch.slice(at, 200)
-                ids = [found + end for found in encode([t or "" for t in docs.column("text").to_pylist()])]
-                tokens = np.array([len(i) // 4 for i in ids], np.int64)
-                starts = before + np.cumsum(tokens) - tokens
-                before += int(tokens.sum())
+            doc_ids = batch.column("id").cast(id_type)
+            for order, tokens, ids in token_ids(bpe, batch.column("text").cast(pa.string()).fill_null(""), end_id):
+                ends = np.cumsum(tokens)
+                cuts = np.concatenate([[0], 4 * ends]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [docs.column("id").cast(id_type), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(tokens), pa.array(ids, pa.binary())],
+                    [doc_ids.take(pa.array(order)), pa.array(np.full(len(order), part, np.int32)), pa.array(before + ends - tokens), pa.array(tokens),
+                     pa.BinaryArray.from_buffers(pa.binary(), len(order), [None, pa.py_buffer(cuts), pa.py_buffer(ids.astype("<u4"))])],
                     names=["id", "part", "before", "tokens", "ids"])
+                before += int(ends[-1])
     return tokenise
 
 

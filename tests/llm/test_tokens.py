@@ -5,10 +5,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quarry.llm.packing import WordEncoder, pack
+from quarry.llm.packing import pack, token_ids
 from quarry.llm.token_counts import count_tokens, transducer
+from quarry.llm.word_tokens import ByteLevelBpe
 
 
 def made_up(seed, letters):
@@ -31,12 +33,15 @@ def test_counts_of_odd_rows(spark, docs, tokenizers):
     assert all((r.n == 0) == (not r.text) for r in counted)
 
 
-def test_word_encoder_gives_the_library_ids(tokenizers):
+def test_words_give_the_library_ids(tokenizers):
     with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
-        encoder = WordEncoder(f.read())
-    texts = made_up(2, "abcdeghinorst'  \n\t.,!0129😀THEéин\xa0") + ["it's <|endoftext|> here", "a\n b", "a \nb", "a  b", "end "]
-    want = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encoder(texts) == want
+        bpe = ByteLevelBpe(f.read())
+    texts = made_up(2, "abcdeghinorst'  \n\t.,!0129😀THEéин\xa0\x1f\x85") + ["it's <|endoftext|> here", "a\n b", "a \nb", "a  b", "end ", ""]
+    found = {}
+    for order, tokens, ids in token_ids(bpe, pa.array(texts), 0):
+        found |= zip(order.tolist(), (part.tolist() for part in np.split(ids, np.cumsum(tokens)[:-1])))
+    want = bpe.library.encode_batch(texts, add_special_tokens=False)
+    assert [found[i] for i in range(len(texts))] == [e.ids + [0] for e in want]
 
 
 def test_pieces_cover_every_token_once(docs, no_docs, tokenizers):
@@ -48,7 +53,7 @@ def test_pieces_cover_every_token_once(docs, no_docs, tokenizers):
         by_doc[p.doc_id].append(p)
         by_sequence[p.sequence_id].append((p.offset, p.length))
     with open(file, encoding="utf-8") as f:
-        tokenizer = WordEncoder(f.read()).tokenizer
+        tokenizer = ByteLevelBpe(f.read()).library
     texts = {r.doc_id: r.text or "" for r in docs.collect() if r.doc_id is not None}
     assert set(by_doc) == set(texts)
     for doc_id, parts in by_doc.items():
