@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.components import connected_components
-from quarry.llm.rows import checkpointed, join_groups, same_row, split_by_key, stored, with_key, without
+from quarry.llm.rows import checkpointed, join_groups, same_row, split_by_key, with_key, without
 from quarry.llm.shingles import BASE, INVERSE, U, mixed, shingle_set
+from quarry.tables import stored
 
 #: Partitions of a band for each shingle of its largest set.
 DENSITY = 0.4
