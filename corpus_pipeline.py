@@ -15,8 +15,7 @@ from quarry.llm.ngram_join import without_near_duplicates
 from quarry.llm.packing import pack
 from quarry.llm.quality import quality_score
 from quarry.llm.queries import ACCEPTED, SEQUENCE, quality_model, tokenizer_file
-from quarry.llm.rows import stored
-from quarry.tables import read_table
+from quarry.tables import read_table, stored
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
