@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quarry.llm.word_tokens import ByteLevelBpe, Words, gathered
+from quarry.llm.word_tokens import ByteLevelBpe, Words, gathered, parts
 from quarry.tables import stored
 
 #: Pairs of ids whose counts are broadcast, about 100 MB; more are joined by shuffling.
 BROADCAST_PAIRS = 4_000_000
+#: Bytes of text whose distinct words are aligned at a time.
+PART = 6_000_000
 LINK = T.StructType().add("a", "integer").add("b", "integer").add("times", "integer")
 
 
@@ -157,9 +159,9 @@ def align(docs: DataFrame, bpe_file: str, model_file: str, id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, pieces = _tokenizers(*files.value)
         for batch in batches:
-            if batch.num_rows:
-                words = Words(batch.column("text").cast(pa.string()).fill_null(""), bpe.special)
-                yield from _aligned(words, AlignedWords(words, bpe, pieces), batch.column("id").cast(id_type))
+            for part in parts(batch, "text", PART):
+                words = Words(part.column("text").cast(pa.string()).fill_null(""), bpe.special)
+                yield from _aligned(words, AlignedWords(words, bpe, pieces), part.column("id").cast(id_type))
 
     return docs.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
