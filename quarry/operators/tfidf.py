@@ -3,9 +3,9 @@
 Weights follow ``tf * ln((N + 1) / (df + 1))`` without normalisation, so a term in
 every document weighs 0 and is kept.
 
-Plan shape: per-document term counts are one aggregate (partial + final);
-document frequencies are a second aggregate over those counts; the weight is an
-equi-join on the term.  Terms that occur in at least one document in a hundred would
+Plan shape: per-document term counts are one aggregate (partial + final), stored so that
+the documents are cut into terms once; document frequencies are a second aggregate over
+those counts; the weight is an equi-join on the term.  Terms in very many documents would
 each fill a task there; there are few of them, so theirs is a broadcast join.
 """
 
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.ml.feature import HashingTF
 
 from quarry.plans.ranking import top_k_per_group
+from quarry.tables import stored
 
-#: A term is common if one document in so many has it.
+#: A term is common if one document in so many has it, and at least so many documents.
 COMMON_SHARE = 100
+COMMON_DOCUMENTS = 200_000
 
 
 def term_frequencies(doc_terms: DataFrame, doc_cols: list[str], term_col: str = "term",
@@ -33,12 +35,7 @@ def exploded_terms(docs: DataFrame, doc_cols: list[str], terms: Column, term_col
 
 def document_frequencies(tf: DataFrame, term_col: str = "term", df_col: str = "df",
                          tf_col: str = "tf") -> DataFrame:
-    """(term, df): number of documents whose tf for the term is above zero.
-
-    Reading ``tf`` here, rather than counting rows, keeps the term-count aggregate
-    underneath identical to the one on the other side of the weight join, so Spark
-    computes that shuffle once and reuses it.
-    """
+    """(term, df): number of documents whose tf for the term is above zero."""
     return tf.groupBy(term_col).agg(F.count(F.when(F.col(tf_col) > 0, F.lit(1))).alias(df_col))
 
 
@@ -46,17 +43,25 @@ def idf(df_col: Column, n_docs: Column) -> Column:
     return F.ln((n_docs + F.lit(1)) / (df_col + F.lit(1)))
 
 
+def is_common(df_col: Column, n_docs: Column) -> Column:
+    """Whether a term's rows would burden one task.
+
+    A document's distinct terms, a hundred times over, bound the number of such terms, and
+    a corpus of fewer documents than ``COMMON_DOCUMENTS`` has none.
+    """
+    return (df_col * COMMON_SHARE >= n_docs) & (df_col >= COMMON_DOCUMENTS)
+
+
 def tfidf_weights(tf: DataFrame, n_docs: Column, term_col: str = "term", tf_col: str = "tf",
                   weight_col: str = "weight", round_to: int | None = None) -> DataFrame:
     """tf rows joined to their document frequency, with the weight added."""
+    tf = stored(tf, "term-counts")
     dfs = document_frequencies(tf, term_col, tf_col=tf_col)
     weight = F.col(tf_col) * idf(F.col("df"), n_docs)
     if round_to is not None:
         weight = F.round(weight, round_to)
-    # a document's distinct terms, a hundred times over, bound the number of common terms
-    is_common = F.col("df") * COMMON_SHARE >= n_docs
-    common = F.broadcast(dfs.where(is_common))
-    rest = tf.join(common.select(term_col), term_col, "left_anti").join(dfs.where(~is_common), term_col)
+    common = F.broadcast(dfs.where(is_common(F.col("df"), n_docs)))
+    rest = tf.join(common.select(term_col), term_col, "left_anti").join(dfs.where(~is_common(F.col("df"), n_docs)), term_col)
     joined = tf.join(common, term_col).unionByName(rest)
     return joined.withColumn(weight_col, weight.cast("double")).drop("df")
 
@@ -68,7 +73,11 @@ def top_terms(weights: DataFrame, doc_cols: list[str], k: int = 10, term_col: st
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-_SPARSE_JSON_SCHEMA = "v struct<size:int, indices:array<int>, values:array<double>>"
+def _entries(docs: DataFrame, doc_cols: list[str], vector_col: str, key_col: str, value_col: str) -> DataFrame:
+    """A row for each entry of a sparse vector."""
+    vector = F.unwrap_udt(F.col(vector_col))
+    pairs = docs.select(*doc_cols, F.explode(F.arrays_zip(vector["indices"].alias("k"), vector["values"].alias("v"))).alias("p"))
+    return pairs.select(*doc_cols, F.col("p.k").alias(key_col), F.col("p.v").alias(value_col))
 
 
 def hashed_term_frequencies(docs: DataFrame, doc_cols: list[str], terms: Column,
@@ -77,16 +86,12 @@ def hashed_term_frequencies(docs: DataFrame, doc_cols: list[str], terms: Column,
     """(doc, bucket, tf): terms hashed by MurmurHash3 (x86, 32-bit, seed 42) of their
     UTF-8 bytes into ``num_buckets`` buckets; colliding terms add up.
 
-    The hashing is MLlib's ``HashingTF``, applied per document without a shuffle; its
-    sparse vector is unpacked into rows through its JSON form.
+    The hashing is MLlib's ``HashingTF``, applied per document without a shuffle.  The rows
+    are stored, so that each document is hashed once however often they are read.
     """
     hasher = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_buckets)
     hashed = hasher.transform(docs.select(*doc_cols, terms.alias("_terms")))
-    unpacked = hashed.select(*doc_cols, F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))),
-                                                    _SPARSE_JSON_SCHEMA).v.alias("v"))
-    pairs = unpacked.select(*doc_cols, F.explode(F.arrays_zip(F.col("v.indices").alias("b"),
-                                                             F.col("v.values").alias("t"))).alias("p"))
-    return pairs.select(*doc_cols, F.col("p.b").alias(bucket_col), F.col("p.t").alias(tf_col))
+    return stored(_entries(hashed, doc_cols, "_tf", bucket_col, tf_col), "hashed-terms")
 
 
 def vector_tfidf_top_terms(docs: DataFrame, doc_col: str, terms_col: str, k: int = 10,
@@ -109,13 +114,10 @@ def vector_tfidf_top_terms(docs: DataFrame, doc_col: str, terms_col: str, k: int
     cv = CountVectorizer(inputCol=terms_col, outputCol="_counts", vocabSize=vocab_size).fit(docs)
     counted = cv.transform(docs.select(doc_col, terms_col))
     weighted = IDF(inputCol="_counts", outputCol="_weights").fit(counted).transform(counted)
-    entries = weighted.select(doc_col, F.from_json(F.to_json(F.struct(F.col("_weights").alias("v"))),
-                                                  _SPARSE_JSON_SCHEMA).v.alias("v"))
-    pairs = entries.select(doc_col, F.explode(F.arrays_zip(F.col("v.indices").alias("i"),
-                                                          F.col("v.values").alias("w"))).alias("p"))
+    pairs = _entries(weighted, [doc_col], "_weights", "at", "w")
     vocabulary = spark.createDataFrame(list(enumerate(cv.vocabulary)), "index int, term string")
-    named = pairs.join(F.broadcast(vocabulary), pairs["p.i"] == vocabulary["index"]).select(
-        doc_col, "term", F.round(F.col("p.w"), round_to).alias("weight"))
+    named = pairs.join(F.broadcast(vocabulary), pairs["at"] == vocabulary["index"]).select(
+        doc_col, "term", F.round("w", round_to).alias("weight"))
     return top_terms(named, [doc_col], k).select(doc_col, "rank", "term", "weight")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
+from quarry.operators.overlap import most_shared
 from quarry.operators.tfidf import (document_frequencies, hashed_term_frequencies, idf,
                                     term_frequencies, tfidf_weights, top_terms)
 from quarry.session import checkpoint_root
@@ -126,6 +127,15 @@ def news_keywords_top10(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     return keywords(articles, stop_entries(read_table(spark, base_dir, "stop_words")), k)
 
 
+def news_related_articles(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """(path, rank, related_path, shared): the articles that share most of an article's keywords.
+
+    Keywords are the ten terms of highest weight, those of weight zero left out.
+    """
+    found = news_keywords_top10(spark, base_dir).where("weight > 0")
+    return most_shared(found, k, "path", "term").select(F.col("name").alias("path"), "rank", F.col("other").alias("related_path"), "shared")
+
+
 def keywords_job(spark: SparkSession, articles_path: str, stop_words_path: str, k: int = 10) -> DataFrame:
     """Keywords of article files: each file matching ``articles_path`` is read whole as
     one article, and the stop list is a text file with one entry per line."""
@@ -200,6 +210,15 @@ SELECT path, regexp_extract(path, '[^/]*$') AS article, rank::INTEGER AS rank, t
 FROM r WHERE rank <= 10
 """
 
+NEWS_RELATED_ARTICLES_SQL = f"""
+WITH k AS (SELECT path, term FROM ({NEWS_KEYWORDS_TOP10_SQL}) WHERE weight > 0),
+pairs AS (SELECT a.path, b.path AS related_path, count(*)::INTEGER AS shared
+          FROM k a JOIN k b ON a.term = b.term AND a.path <> b.path GROUP BY ALL),
+r AS (SELECT path, (row_number() OVER (PARTITION BY path ORDER BY shared DESC, related_path))::INTEGER AS rank,
+             related_path, shared FROM pairs)
+SELECT * FROM r WHERE rank <= 5
+"""
+
 NEWS_ARTICLE_NAMES_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$') AS article, length(content)::BIGINT AS chars FROM news_files
 """

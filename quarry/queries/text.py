@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators import sketches, wordcount
 from quarry.operators.tfidf import exploded_terms, hashed_term_frequencies, term_frequencies, tfidf_weights, top_terms
-from quarry.tables import read_table
+from quarry.plans.ordering import with_place
+from quarry.tables import read_table, stored
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,6 +34,17 @@ def whitespace_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return wordcount.whitespace_word_count(_lines(spark, base_dir).select("value"))
 
 
+def word_frequency_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(rank, word, cnt, covered): the corpus's words by frequency, ties in code point order.
+
+    ``covered`` is the share of all tokens that the words up to this one make up.
+    """
+    counts = stored(whitespace_word_count(spark, base_dir), "word-counts")
+    placed = with_place(counts, F.desc("cnt"), F.col("word"), amount="cnt")
+    tokens = counts.select(F.sum("cnt")).scalar()
+    return placed.select(F.col("place").alias("rank"), "word", "cnt", (F.col("up_to") / tokens).alias("covered"))
+
+
 def word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, word, cnt) for each file separately."""
     return wordcount.word_count_per_key(_lines(spark, base_dir).select("path", "value"), "path")
@@ -159,3 +171,9 @@ r AS (SELECT path, term, weight,
              row_number() OVER (PARTITION BY path ORDER BY weight DESC, term) AS rank FROM w)
 SELECT path, rank::INTEGER AS rank, term, weight FROM r WHERE rank <= 10
 """
+
+WORD_FREQUENCY_RANKS_SQL = f"""
+WITH c AS ({WHITESPACE_WORD_COUNT_SQL}),
+r AS (SELECT row_number() OVER o AS rank, word, cnt, sum(cnt) OVER o AS up_to FROM c WINDOW o AS (ORDER BY cnt DESC, word))
+SELECT rank, word, cnt, (up_to / (SELECT sum(cnt) FROM c))::DOUBLE AS covered FROM r
+"""

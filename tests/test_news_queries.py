@@ -8,6 +8,7 @@ CASES = [
     (Q.news_document_frequency, Q.NEWS_DOCUMENT_FREQUENCY_SQL),
     (Q.news_tfidf_weights, Q.NEWS_TFIDF_WEIGHTS_SQL),
     (Q.news_keywords_top10, Q.NEWS_KEYWORDS_TOP10_SQL),
+    (Q.news_related_articles, Q.NEWS_RELATED_ARTICLES_SQL),
     (Q.news_article_names, Q.NEWS_ARTICLE_NAMES_SQL),
 ]
 

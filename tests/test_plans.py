@@ -3,6 +3,9 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from quarry.operators.tfidf import is_common
 from quarry.queries import news, people, text
 
 
@@ -29,10 +32,16 @@ def test_stop_words_are_a_broadcast_anti_join(spark, small_dir):
     assert "BroadcastHashJoin LeftAnti" in plan
 
 
-def test_term_counts_are_shuffled_once_for_both_sides_of_the_weight_join(spark, small_dir):
+def test_articles_are_segmented_once_for_their_keywords(spark, small_dir):
     df = news.news_keywords_top10(spark, small_dir)
     df.collect()
-    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+    # the term counts are stored before; only they and the number of articles are read
+    assert "regexp_extract_all" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_terms_of_very_many_documents_are_broadcast(spark):
+    rows = spark.createDataFrame([(80, 80), (190_000, 190_000), (250_000, 1_000_000), (250_000, 10**9)], "df long, n long")
+    assert [r[0] for r in rows.select(is_common(F.col("df"), F.col("n"))).collect()] == [False, False, True, False]
 
 
 def test_json_scan_pushes_the_empty_line_filter(spark, small_dir):

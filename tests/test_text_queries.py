@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     (Q.text_word_count, Q.TEXT_WORD_COUNT_SQL),
     (Q.whitespace_word_count, Q.WHITESPACE_WORD_COUNT_SQL),
+    (Q.word_frequency_ranks, Q.WORD_FREQUENCY_RANKS_SQL),
     (Q.word_count_per_file, Q.WORD_COUNT_PER_FILE_SQL),
     (Q.top_words_per_file, Q.TOP_WORDS_PER_FILE_SQL),
     (Q.stop_filtered_word_count, Q.STOP_FILTERED_WORD_COUNT_SQL),
