@@ -19,8 +19,9 @@ from quarry.functions import text as T
 from quarry.operators.overlap import most_shared
 from quarry.operators.tfidf import (document_frequencies, hashed_term_frequencies, idf,
                                     term_frequencies, tfidf_weights, top_terms)
-from quarry.session import checkpoint_root
-from quarry.tables import read_table
+from quarry.operators.word_model import cut_into_words, learn_words
+from quarry.session import checkpoint_root, scratch_folder
+from quarry.tables import read_table, stored
 
 #: Stop entries that are held in memory by every task; longer lists are joined.
 HELD_STOP_WORDS = 100_000
@@ -136,6 +137,21 @@ def news_related_articles(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
     return most_shared(found, k, "path", "term").select(F.col("name").alias("path"), "rank", F.col("other").alias("related_path"), "shared")
 
 
+def news_learned_words(spark: SparkSession, base_dir: str, keywords_folder: str | None = None) -> DataFrame:
+    """(path, pos, word): the articles cut into words that are learned from them.
+
+    Each article's ten keywords among these words, stop words left out, are written to
+    ``keywords_folder`` (path, rank, term, weight), by default a new scratch folder.
+    """
+    articles = read_table(spark, base_dir, "news_files")
+    words = stored(cut_into_words(articles, learn_words(articles)), "words")
+    stops = stop_entries(read_table(spark, base_dir, "stop_words"))
+    counts = term_frequencies(words.withColumnRenamed("word", "term").join(stops, F.col("term") == F.col("stop"), "left_anti"), ["path"])
+    weights = tfidf_weights(counts, articles.select(F.count(F.lit(1))).scalar(), round_to=6)
+    top_terms(weights, ["path"]).select("path", "rank", "term", "weight").write.parquet(keywords_folder or scratch_folder(spark, "keywords"))
+    return words
+
+
 def keywords_job(spark: SparkSession, articles_path: str, stop_words_path: str, k: int = 10) -> DataFrame:
     """Keywords of article files: each file matching ``articles_path`` is read whole as
     one article, and the stop list is a text file with one entry per line."""

@@ -80,3 +80,17 @@ def test_long_stop_lists_are_joined_with_the_same_result(spark, small_dir):
     stops = stop_entries(read_table(spark, small_dir, "stop_words"))
     held, joined = ({r.path: r.terms for r in kept_terms(articles, stops, held=n).collect()} for n in (1000, 3))
     assert held == joined and any(held.values())
+
+
+def test_learned_words_spell_the_runs_and_give_keywords(spark, small_dir, tmp_path):
+    import re
+    from quarry.tables import read_table
+    words = {}
+    for r in Q.news_learned_words(spark, small_dir, f"{tmp_path}/keywords").orderBy("path", "pos").collect():
+        words.setdefault(r.path, []).append(r.word)
+    texts = {r.path: "".join(re.findall(r"\w+", r.content)) for r in read_table(spark, small_dir, "news_files").collect()}
+    assert all("".join(w) == texts[path] for path, w in words.items()) and words
+    assert {p for p, t in texts.items() if t} == set(words)
+    stops = {r.word for r in read_table(spark, small_dir, "stop_words").collect()}
+    for r in spark.read.parquet(f"{tmp_path}/keywords").collect():
+        assert r.term in words[r.path] and r.term not in stops and 1 <= r.rank <= 10
