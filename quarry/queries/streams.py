@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_folder
 from quarry.streaming import sources as S
 from quarry.streaming import wordcount as W
+from quarry.streaming.periods import start_periods, word_periods
 from quarry.tables import read_table, table_glob
 
 
@@ -60,6 +61,13 @@ def kafka_hourly_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.last_emitted(spark, f"{folder}/sink", ("hour", "word"))
 
 
+def kafka_word_active_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(word, first_ts, last_ts, total): each word's periods of use, a day's absence apart."""
+    folder = scratch_folder(spark, "word-periods")
+    W.run_to_end(start_periods(_topic(spark, base_dir), f"{folder}/sink", f"{folder}/checkpoint", available_now=True))
+    return word_periods(spark, f"{folder}/sink", f"{folder}/checkpoint")
+
+
 def state_snapshots(records: DataFrame) -> DataFrame:
     """(batch_id, rank, word, total): the first ten entries of the state after each batch of
     ``records``, a stream of topic messages that is read to its present end."""
