@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PATTERNS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
-    "email": r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])",
     "secret": r"""\bAKIA[A-Z0-9]{16}\b | (?<=password=)[^\s"']{6,} | (?<=token\s=\s")[^\s"]{16,} | (?<=token=)[^\s"']{16,}""",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"""(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])
@@ -28,7 +28,8 @@ PATTERNS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
     # numbers of +1, +33 and +34 have a fixed length; others end before a date or a card number
     "phone": r"""(?<!\d)\+(?:1(?:[ .()/-]{0,3}\d){10} | 3[34](?:\ ?\(0\))?(?:[ .()/-]{0,3}\d){9}
             | [1-9](?:(?!\ (?:\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4}|\d{4}(?:[ -]\d{4}){3}(?![ -]?\d)|\d{13}))[ .()/-]{0,3}\d){7,14})(?!\d)
-        | (?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)""",
+        | (?<![\d.])(?:\(\d{2,4}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-]?|\d{6}[ .-])\d{4}(?!\d)
+        | (?:(?<=[Tt]el[.: ])|(?<=[Tt]el[.:]\ )|(?<=[Pp]hone[: ])|(?<=[Pp]hone:\ ))\d{10}(?!\d)""",
 }.items()}
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern.pattern})" for kind, pattern in PATTERNS.items()), re.VERBOSE)
 KINDS = list(PATTERNS)
@@ -123,7 +124,7 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     if kind == "card":
         digits = re.sub(r"\D", "", found)
         if luhn(digits) % 10:
-            return by_character(found, key, "number")
+            return None
         body = f"{permuted(int(digits[:-1]), 10 ** (len(digits) - 1), key, kind):0{len(digits) - 1}}"
         new = iter(body + str(-luhn(body + "0") % 10))
         return "".join(next(new) if c.isdigit() else c for c in found)
@@ -168,7 +169,9 @@ def pseudonymise(text: Column, key: bytes) -> Column:
 
     Emails keep their domain, and formats keep their punctuation.  A null text stays null.
     Phone numbers are found with a plus sign and country code, or as three, three and four
-    digits; dates with a year of four digits, where 1/2/2000 counts as the first of February.
+    digits with a mark between them or "phone" or "tel" before; dates with a year of four digits,
+    where 1/2/2000 counts as the first of February.  Other long numbers, such as times and order
+    numbers, stay unless they pass the checksum of a card number.
     Whoever has ``key`` (16 to 64 bytes) can link pseudonyms across runs.
     """
     @F.pandas_udf("text string, replaced long")
