@@ -1,7 +1,8 @@
 """URL filtering: allow and block rules, and boosted trees for the URLs that no rule names.
 
 The trees see lexical features only: lengths, depth, digit ratio, character entropy,
-parameter counts, and how often labelled URLs under the same host suffix are blocked.
+parameter counts, and how often other labelled URLs with the same host suffix, or the same
+first step of the path, are blocked.
 """
 
 from __future__ import annotations
@@ -53,6 +54,12 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
             "parameters": _count(url, "="), "query": F.contains(url, F.lit("?")).cast("double")}
 
 
+def shared_parts(url: Column) -> dict[str, Column]:
+    """What a URL may have in common with others: host suffixes of one and two names, and the first step of the path."""
+    return {"_suffix": F.substring_index(host(url), ".", -1), "_site": F.substring_index(host(url), ".", -2),
+            "_step": F.regexp_extract(path(url), "^/([^/]*)", 1)}
+
+
 def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """The ``carry`` columns and ``url`` of each row with ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -74,22 +81,26 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | Non
         return parts.withColumn("verdict", F.coalesce(by_rule, learned))
 
     base = sample.agg(F.avg("blocked")).first()[0]
+    parts_of = shared_parts(F.col("url"))
+    # one half gives the rates and the other trains the trees, so that no rate holds a row's own label
+    for_rates = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2)) == 0
+    training = sample.where(~for_rates)
+    if training.select("blocked").distinct().count() < 2:
+        training = sample
     # at most one row for each sampled URL
-    suffixes = F.broadcast(sample.select(suffix_of(F.col("url")).alias("_suffix"), "blocked").groupBy("_suffix")
-                           .agg(((F.sum("blocked") + base) / (F.count("*") + 1)).alias("_suffix_rate")))
+    seen = {name: F.broadcast(sample.where(for_rates).groupBy(part.alias(name)).agg(F.sum("blocked").alias(f"{name}_sum"), F.count("*").alias(f"{name}_n")))
+            for name, part in parts_of.items()}
 
     def featured(table: DataFrame) -> DataFrame:
         text = F.coalesce("url", F.lit(""))
         features = lexical_features(text, host(F.col("url")), path(F.col("url")))
-        rated = table.withColumn("_suffix", suffix_of(F.col("url"))).join(suffixes, "_suffix", "left").fillna(base, ["_suffix_rate"])
-        rated = rated.withColumns({f"_{name}": value for name, value in features.items()})
-        return VectorAssembler(inputCols=["_suffix_rate", *(f"_{name}" for name in features)], outputCol="_features").transform(rated)
+        for name, part in parts_of.items():
+            table = (table.withColumn(name, part).join(seen[name], name, "left")
+                     .withColumn(f"{name}_rate", (F.coalesce(f"{name}_sum", F.lit(0.0)) + base) / (F.coalesce(f"{name}_n", F.lit(0)) + 1)))
+        rated = table.withColumns({f"_{name}": value for name, value in features.items()})
+        return VectorAssembler(inputCols=[*(f"{name}_rate" for name in parts_of), *(f"_{name}" for name in features)], outputCol="_features").transform(rated)
 
     trees = GBTClassifier(featuresCol="_features", labelCol="blocked", predictionCol="_blocked", maxIter=10, maxDepth=3, seed=1)
-    model = trees.fit(featured(sample))
+    model = trees.fit(featured(training))
     judged = F.when(F.col("_blocked") == 1, "block").otherwise("allow")
     return model.transform(featured(parts)).select(*carry, "url", "host", "path", "rule", F.coalesce(by_rule, judged).alias("verdict"))
-
-
-def suffix_of(url: Column) -> Column:
-    return F.substring_index(host(url), ".", -1)
