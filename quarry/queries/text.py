@@ -45,6 +45,17 @@ def word_frequency_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     return placed.select(F.col("place").alias("rank"), "word", "cnt", (F.col("up_to") / tokens).alias("covered"))
 
 
+def folder_word_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(folder, files, tokens, distinct_words, median_length, p90_length) of each folder's files.
+
+    The row without a folder is for all files.  Each file is read once, for its summary.
+    """
+    summaries = stored(sketches.word_summaries(_lines(spark, base_dir)), "word-summaries")
+    folder = F.regexp_extract("path", "^(.*)/", 1)
+    each = sketches.word_statistics(summaries.withColumn("folder", folder), "folder")
+    return each.unionByName(sketches.word_statistics(summaries).withColumn("folder", F.lit(None).cast("string")))
+
+
 def word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, word, cnt) for each file separately."""
     return wordcount.word_count_per_key(_lines(spark, base_dir).select("path", "value"), "path")
