@@ -7,7 +7,7 @@ corpus is pre-summed in every task and crosses the shuffle once per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
@@ -80,3 +80,21 @@ def stop_filtered_word_count(lines: DataFrame, stop_words: DataFrame, value_col:
 def lowercase_token_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """(token, cnt) over lower-cased tokens cut at every single whitespace character."""
     return count_tokens(lines, T.lowercase_tokens(value_col), word_col="token")
+
+
+def trending_words(totals: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
+    """(day, rank, word, cnt, previous, rise): the ``k`` words of each day that rose most.
+
+    ``totals`` has one row (day, word, total) for each day and word; a null word stands for
+    records without any.  ``previous`` is the word's total in the ``days`` calendar days before, and
+    ``rise`` compares the two per day, each taken as one higher so that rare words don't win
+    by chance.  Days with less than ``days`` days of records before them aren't ranked.
+    """
+    first = totals.select(F.min("day")).scalar()
+    before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    counted = (totals.where("word IS NOT NULL")
+               .withColumn("previous", F.coalesce(F.sum("total").over(before), F.lit(0)))
+               .where(F.date_diff("day", first) >= days)
+               .withColumn("rise", F.round((days * F.col("total") + days) / (F.col("previous") + days), 6)))
+    return (top_k_per_group(counted, ["day"], [F.desc("rise"), F.col("word")], k)
+            .select("day", F.col("rank").cast("int").alias("rank"), "word", F.col("total").alias("cnt"), "previous", "rise"))

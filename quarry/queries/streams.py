@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.wordcount import trending_words
 from quarry.session import scratch_folder
 from quarry.streaming import sources as S
 from quarry.streaming import wordcount as W
+from quarry.streaming.compaction import newest_rows, start_compacted
 from quarry.streaming.periods import start_periods, word_periods
 from quarry.tables import read_table, table_glob
 
@@ -68,6 +70,18 @@ def kafka_word_active_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_periods(spark, f"{folder}/sink", f"{folder}/checkpoint")
 
 
+def kafka_trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(day, rank, word, cnt, previous, rise): each day's ten words that rose most against the week before.
+
+    The stream keeps daily totals; the ranking is made from them when it is asked for, so a
+    late record corrects every day it bears on.
+    """
+    folder = scratch_folder(spark, "topic-days")
+    W.run_to_end(start_compacted(W.daily_totals(_topic(spark, base_dir)), f"{folder}/sink", f"{folder}/checkpoint",
+                                 ("day", "word"), available_now=True))
+    return trending_words(newest_rows(spark, f"{folder}/sink", ("day", "word")))
+
+
 def state_snapshots(records: DataFrame) -> DataFrame:
     """(batch_id, rank, word, total): the first ten entries of the state after each batch of
     ``records``, a stream of topic messages that is read to its present end."""

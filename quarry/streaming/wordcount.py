@@ -7,7 +7,8 @@ totals without losing or double-counting records.  Output goes through
 re-run batch overwrites its own folder, which keeps the sink idempotent.
 
 * ``complete`` mode writes the whole state after every batch (snapshots);
-* ``update`` mode writes only the words whose total changed, for large vocabularies.
+* ``update`` mode writes only the words whose total changed, for large vocabularies;
+  ``quarry.streaming.compaction`` keeps such a sink small over many batches.
 """
 
 from __future__ import annotations
@@ -47,6 +48,18 @@ def hourly_totals(records: DataFrame) -> DataFrame:
                 .groupBy("hour", "word").agg(F.count(F.lit(1)).alias("total")))
 
 
+def daily_totals(records: DataFrame) -> DataFrame:
+    """(day, word, total): tokens per UTC day of the records' own timestamps, each record once.
+
+    Records without a word count under a null word, so that every day with records is known.
+    """
+    once = records.dropDuplicates(["topic_partition", "record_offset"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    tokens = once.select(day.alias("day"), F.explode_outer(T.whitespace_split(T.decode_utf8(F.col("value")))).alias("word"))
+    return (tokens.withColumn("word", F.when(F.col("word") != "", F.col("word")))
+            .groupBy("day", "word").agg(F.count(F.lit(1)).alias("total")))
+
+
 def line_words(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per token of each line, cut at single spaces; empty lines are kept."""
     return lines.select(F.explode(T.split_single_space(value_col)).alias("word"))
