@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import images as I
-from quarry.sources.idx import read_idx_pairs, with_pixels
+from quarry.sources.idx import read_idx_pairs, read_idx_ranges, with_pixels
 from quarry.tables import read_table
 
 
@@ -30,11 +30,15 @@ def idx_to_labeled_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select("path", "image_index", I.labeled_csv_line(F.col("label"), F.col("pixels")).alias("line"))
 
 
+def idx_files_image_table(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, image_index, kind, label, pixels) from the IDX files under ``folder``, however large."""
+    return with_pixels(read_idx_ranges(spark, folder).images).select("path", "image_index", "kind", "label", "pixels")
+
+
 def idx_to_csv_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Convert IDX files matching ``input_path`` into headerless CSV text at ``output_path``;
+    """Convert the IDX files that ``input_path`` names into headerless CSV text at ``output_path``;
     returns the problem report."""
-    from quarry.sources.idx import scan_idx_files
-    result = read_idx_pairs(scan_idx_files(spark, input_path))
+    result = read_idx_ranges(spark, input_path)
     lines = with_pixels(result.images).select(I.labeled_csv_line(F.col("label"), F.col("pixels")).alias("line"))
     I.write_csv_lines(lines, output_path)
     return result.problems

@@ -9,6 +9,8 @@ with exactly ``8 + n`` bytes.
 Headers are read with binary column functions; each image becomes one row with its own
 slice of the file's bytes.  Pixel bytes become integers in an Arrow-batched pandas UDF with
 ``numpy.frombuffer``, one vectorised call per image instead of 784 lookups.
+
+``read_idx_ranges`` reads files from storage in byte ranges instead, many tasks to a file.
 """
 
 from __future__ import annotations
@@ -21,9 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from quarry.sources.idx_ranges import RANGE_BYTES, IdxSource
+
 IMAGE_MAGIC, LABEL_MAGIC = 2051, 2049
 ROWS = COLS = 28
 IMAGE_BYTES = ROWS * COLS
+PAIR = ["folder", "kind", "shard"]
 FILE_PATTERN = r"^(.*)/(train|t10k)-(images|labels)-([0-9]+)\.idx([13])-ubyte$"
 
 
@@ -60,22 +65,48 @@ def read_idx_pairs(files: DataFrame) -> IdxImages:
     read, and images meet their labels by position, which moves every image once and
     deals those of one large file to all tasks.
     """
-    pair = ["folder", "kind", "shard"]
-    named = files.select(
-        "path", "length", "content",
-        F.regexp_extract("path", FILE_PATTERN, 1).alias("folder"),
-        F.regexp_extract("path", FILE_PATTERN, 2).alias("kind"),
-        F.regexp_extract("path", FILE_PATTERN, 3).alias("role"),
-        F.regexp_extract("path", FILE_PATTERN, 4).alias("shard"))
+    named = _named(files)
+    valid, problems = _checked(named)
+
+    def cut(role: str, header: int, size: int) -> DataFrame:
+        """One row for each ``size`` bytes after the header of the files with this role."""
+        count = ((F.col("length") - header) / size).cast("int")
+        return (named.where(F.col("role") == role).withColumn("_at", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+                .select(*PAIR, "path", F.col("_at").alias("image_index"),
+                        F.substring(F.col("content"), F.col("_at") * size + header + 1, F.lit(size)).alias("record")))
+
+    return IdxImages(_labelled(cut("images", 16, IMAGE_BYTES), cut("labels", 8, 1), valid), problems)
+
+
+def read_idx_ranges(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> IdxImages:
+    """As ``read_idx_pairs``, for files of any size; ``path`` is a folder or a pattern.
+
+    Each task reads about ``range_bytes`` of a file; no file is held as one value.
+    """
+    spark.dataSource.register(IdxSource)
+    source = spark.read.format("idx").option("path", path).option("rangeBytes", range_bytes)
+    valid, problems = _checked(_named(source.option("part", "heads").load().withColumnRenamed("record", "content")))
+    records = lambda role: _named(source.option("part", role).load()).select(*PAIR, "path", "image_index", "record")
+    return IdxImages(_labelled(records("images"), records("labels"), valid), problems)
+
+
+def _named(files: DataFrame) -> DataFrame:
+    """``files`` with what their names say: folder, kind, role and shard, empty in other files."""
+    return files.select("*", *(F.regexp_extract("path", FILE_PATTERN, i).alias(name)
+                               for i, name in enumerate(["folder", "kind", "role", "shard"], 1)))
+
+
+def _checked(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs whose headers and lengths are valid, and (path, reason) of all other files."""
     unnamed = named.where("role = ''").select("path", F.lit("name is not an IDX image or label file").alias("reason"))
     images, labels = named.where("role = 'images'"), named.where("role = 'labels'")
 
     headers = images.select(
-        *pair, F.col("path").alias("image_path"), F.col("length").alias("image_length"),
+        *PAIR, F.col("path").alias("image_path"), F.col("length").alias("image_length"),
         _u32(F.col("content"), 0).alias("image_magic"), _u32(F.col("content"), 4).alias("n_images"),
         _u32(F.col("content"), 8).alias("rows"), _u32(F.col("content"), 12).alias("cols")).join(labels.select(
-            *pair, F.col("path").alias("label_path"), F.col("length").alias("label_length"),
-            _u32(F.col("content"), 0).alias("label_magic"), _u32(F.col("content"), 4).alias("n_labels")), pair, "full_outer")
+            *PAIR, F.col("path").alias("label_path"), F.col("length").alias("label_length"),
+            _u32(F.col("content"), 0).alias("label_magic"), _u32(F.col("content"), 4).alias("n_labels")), PAIR, "full_outer")
     reasons = {
         "image file has no label file": F.col("label_path").isNull(),
         "label file has no image file": F.col("image_path").isNull(),
@@ -90,18 +121,15 @@ def read_idx_pairs(files: DataFrame) -> IdxImages:
     problems = (bad.select(F.explode(F.array("image_path", "label_path")).alias("path"), "reason").where("path IS NOT NULL")
                 .unionByName(unnamed))
 
-    def cut(side: DataFrame, header: int, size: int, name: str) -> DataFrame:
-        """One row for each ``size`` bytes after the header of the files in valid pairs."""
-        count = ((F.col("length") - header) / size).cast("int")
-        return (side.withColumn("_at", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
-                .select(*pair, "path", F.col("_at").alias("image_index"),
-                        F.substring(F.col("content"), F.col("_at") * size + header + 1, F.lit(size)).alias(name)))
+    return checked.where("reason IS NULL").select(*PAIR).distinct(), problems
+
 
-    valid = checked.where("reason IS NULL").select(*pair).distinct()
-    label_rows = cut(labels, 8, 1, "label_byte").join(valid, pair, "left_semi").drop("path")
+def _labelled(images: DataFrame, labels: DataFrame, valid: DataFrame) -> DataFrame:
+    """The images of valid pairs, each with the label at its position."""
+    labels = labels.withColumnRenamed("record", "label_byte").join(valid, PAIR, "left_semi").drop("path")
     # a merge join, as a broadcast of the labels would leave all images of a file in one task
-    table = cut(images, 16, IMAGE_BYTES, "pixel_bytes").join(label_rows.hint("merge"), [*pair, "image_index"])
-    return IdxImages(table.select("path", "image_index", "kind", _unsigned_byte(F.col("label_byte")).alias("label"), "pixel_bytes"), problems)
+    table = images.withColumnRenamed("record", "pixel_bytes").join(labels.hint("merge"), [*PAIR, "image_index"])
+    return table.select("path", "image_index", "kind", _unsigned_byte(F.col("label_byte")).alias("label"), "pixel_bytes")
 
 
 def with_pixels(images: DataFrame) -> DataFrame:
