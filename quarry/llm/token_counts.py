@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 MARK = "▁"  # stands for a space in the vocabulary
 #: Words and transitions that a worker remembers.
 REMEMBERED = 300_000
+#: Characters of the longest word that is remembered; text without spaces is one long word.
+LONGEST = 64
 NEVER = float("-inf")
 
 
@@ -94,7 +96,7 @@ class Transducer(dict):
                 step = state[char] = self.compile(state, char)
             state, change = step
             count += change
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = count
         return count
 
