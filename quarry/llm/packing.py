@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -61,6 +61,24 @@ def _tokenised(tokenizer, end_id: int, id_type: pa.DataType):
     return tokenise
 
 
+def packed_tokens(spark: SparkSession, tokenizer_file: str, text: Column) -> Column:
+    """The number of tokens that ``pack`` makes of ``text``, with the one that closes it."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = spark.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = byte_level_bpe(tokenizer.value)
+        for texts in batches:
+            words = Words(texts.cast(pa.string()), bpe.special)
+            up_to = np.append(0, np.cumsum(bpe.encode(words)[1][words.index]))[words.starts]
+            counts = np.empty(len(texts), np.int64)
+            counts[words.order] = np.diff(up_to) + 1
+            yield pa.array(counts)
+
+    return count(F.coalesce(text, F.lit("")))
+
+
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of all ``docs`` in sequences of ``length`` tokens.

@@ -12,7 +12,7 @@ from quarry.llm.alignment import align, with_link_counts
 from quarry.llm.decontamination import contamination, is_contaminated
 from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.ngram_join import near_duplicates
-from quarry.llm.packing import pack
+from quarry.llm.packing import pack, packed_tokens
 from quarry.llm.pseudonyms import pseudonymise
 from quarry.llm.quality import AdditiveModel, learn, quality_score
 from quarry.llm.sharding import shard
@@ -59,9 +59,10 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A shard of 16 with nearly equal bytes, and a slot in it, for every document."""
+    """A shard of 16 with nearly equal bytes and tokens, and a slot in it, for every document."""
     docs = read_table(spark, sf_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
-    return (shard(docs, 16, carry=("text_crc32",))
+    tokens = packed_tokens(spark, tokenizer_file("byte_bpe_50k.json"), F.col("text"))
+    return (shard(docs, tokens, 16, carry=("text_crc32",))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
                     F.lit(None).cast("int").alias("grown_shard"), "tokens"))
 

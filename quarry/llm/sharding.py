@@ -10,7 +10,7 @@ capacity is highest among those with room for its bytes.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import checkpointed
@@ -35,17 +35,18 @@ def place(units: np.ndarray, shards: int) -> np.ndarray:
     return chosen
 
 
-def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+def shard(docs: DataFrame, tokens: Column, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",
+          carry: tuple[str, ...] = ()) -> DataFrame:
     """Each row's id and ``carry`` columns with ``size``, ``tokens``, ``shard`` and ``slot``.
 
-    ``size`` is the text's UTF-8 bytes and one more, ``tokens`` its words between spaces; a
-    null text is empty.  Slots count from 0 in each shard without gaps.  Equal texts share
+    ``size`` is the text's UTF-8 bytes and one more, ``tokens`` the number given for it, as by
+    ``packing.packed_tokens``; a null text is empty.  Slots count from 0 in each shard without gaps.  Equal texts share
     a shard unless they hold over half of one.  An empty table gives an empty table.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = checkpointed(docs.select(
         F.col(id_col).alias("_id"), *(F.col(c) for c in carry), (F.octet_length(text) + 1).cast("long").alias("size"),
-        (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long").alias("tokens"),
+        tokens.cast("long").alias("tokens"),
         F.xxhash64(text).alias("_group")).withColumn("_row", F.monotonically_increasing_id()))
     sums = [F.sum("size"), F.sum("tokens"), F.count("*")]
     total = [max(1, n or 0) for n in rows.agg(*sums).first()]
