@@ -5,9 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.plans.ranking import top_k_per_group
+from quarry.tables import stored
+
 
 def key_rule_is_test(user: Column, item: Column, buckets: int = 5, part: int = 0) -> Column:
     """Deterministic split on the ids: ``(31 * user + 17 * item) mod buckets == part`` is test.
@@ -126,3 +129,32 @@ def top_items_per_user(model: ALSModel, k: int = 10, offset: float = 0.0) -> Dat
     return exploded.select("user", (F.col("pos") + 1).cast("int").alias("rank"),
                            F.col("rec.item").alias("item"),
                            (F.col("rec.rating") + F.lit(offset)).cast("float").alias("score"))
+
+
+def item_neighbours(ratings: DataFrame, k: int = 10, min_users: int = 3) -> DataFrame:
+    """(item, rank, neighbour, similarity, users): for each item the ``k`` that the same users rate most alike.
+
+    A rating counts by how far it lies from its user's mean; repeated ratings of an item are
+    averaged first.  Similarity is the cosine of two items' deviations, over all users of each.
+    Pairs need ``min_users`` users in common and a similarity above 0.
+
+    Two items meet in each user that rated both, and such meetings are summed in the tasks
+    that find them.  So the work grows with the squares of the users' numbers of items, while
+    what is shuffled grows with the pairs of items; popular items cost no more than others.
+    """
+    # a float's text is the decimal number that was written, which its widening to a double isn't
+    value = F.avg(F.col("rating").cast("string").cast("double")).alias("value")
+    mean = F.avg("value").over(Window.partitionBy("user"))
+    rated = stored(ratings.groupBy("user", "item").agg(value).select("user", "item", F.round(F.col("value") - mean, 6).alias("apart")), "deviations")
+    lengths = (rated.groupBy("item").agg(F.sqrt(F.sum(F.col("apart") * F.col("apart"))).alias("length"), F.count("*").alias("users"))
+               .where((F.col("users") >= min_users) & (F.col("length") > 0)).select("item", "length"))
+    # stored, so that adaptive execution can split a user with very many items on both sides of the join
+    shares = stored(rated.join(lengths, "item").select("user", "item", (F.col("apart") / F.col("length")).alias("share")), "shares")
+
+    met = shares.join(shares.toDF("user", "other", "other_share"), "user").where("item < other")
+    pairs = (met.groupBy("item", "other").agg(F.round(F.sum(F.col("share") * F.col("other_share")), 6).alias("similarity"), F.count("*").alias("users"))
+             .where((F.col("users") >= min_users) & (F.col("similarity") > 0)))
+    both = F.explode(F.array(F.struct(F.col("item"), F.col("other").alias("neighbour")), F.struct(F.col("other").alias("item"), F.col("item").alias("neighbour"))))
+    sides = pairs.select(both.alias("pair"), "similarity", "users").select("pair.*", "similarity", "users")
+    return (top_k_per_group(sides, ["item"], [F.desc("similarity"), F.col("neighbour")], k)
+            .select("item", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity", "users"))

@@ -44,6 +44,11 @@ def item_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.item_rating_stats(parsed_ratings(spark, base_dir).valid)
 
 
+def item_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(item, rank, neighbour, similarity, users): the ten items that the same users rate most alike."""
+    return R.item_neighbours(parsed_ratings(spark, base_dir).valid)
+
+
 def _als(spark: SparkSession, base_dir: str) -> R.AlsResult:
     split = rating_train_test_split(spark, base_dir)
     train = split.where(~F.col("is_test")).drop("is_test")
@@ -105,6 +110,18 @@ SELECT item, count(*)::BIGINT AS ratings, count(DISTINCT "user")::BIGINT AS user
 FROM {VALID_RATINGS_SQL} GROUP BY item
 """
 
+ITEM_NEIGHBOURS_SQL = f"""
+WITH once AS (SELECT "user", item, avg(rating::VARCHAR::DOUBLE) AS value FROM {VALID_RATINGS_SQL} GROUP BY ALL),
+rated AS (SELECT "user", item, round(value - avg(value) OVER (PARTITION BY "user"), 6) AS apart FROM once),
+lengths AS (SELECT item, sqrt(sum(apart * apart)) AS length FROM rated GROUP BY item HAVING sum(apart * apart) > 0),
+met AS (SELECT a.item, b.item AS neighbour, sum(a.apart * b.apart) AS product, count(*)::BIGINT AS users
+        FROM rated a JOIN rated b ON a."user" = b."user" AND a.item <> b.item GROUP BY ALL HAVING count(*) >= 3),
+pairs AS (SELECT met.item, neighbour, round(product / (l.length * m.length), 6) AS similarity, users
+          FROM met JOIN lengths l ON l.item = met.item JOIN lengths m ON m.item = neighbour),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY similarity DESC, neighbour) AS rank FROM pairs WHERE similarity > 0)
+SELECT item, rank::INTEGER AS rank, neighbour, similarity, users FROM ranked WHERE rank <= 10
+"""
+
 RATING_LINES_REJECTS_SQL = r"""
 SELECT value FROM (SELECT value, string_split(value, ',') AS f FROM rating_lines) t
 WHERE NOT coalesce(
