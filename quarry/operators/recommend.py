@@ -12,6 +12,12 @@ from quarry.plans.ranking import top_k_per_group
 from quarry.tables import stored
 
 
+#: About the number of items in a list, where a user has more.
+LISTED_ITEMS = 500
+#: Pairs of a user's items, in either order, that one task goes through.
+TASK_MEETINGS = 8_000_000
+
+
 def key_rule_is_test(user: Column, item: Column, buckets: int = 5, part: int = 0) -> Column:
     """Deterministic split on the ids: ``(31 * user + 17 * item) mod buckets == part`` is test.
 
@@ -141,6 +147,8 @@ def item_neighbours(ratings: DataFrame, k: int = 10, min_users: int = 3) -> Data
     Two items meet in each user that rated both, and such meetings are summed in the tasks
     that find them.  So the work grows with the squares of the users' numbers of items, while
     what is shuffled grows with the pairs of items; popular items cost no more than others.
+    Users' items are dealt out in short lists, to as many tasks as the meetings need for their
+    sums to stay in memory; a user with very many items has many lists.
     """
     # a float's text is the decimal number that was written, which its widening to a double isn't
     value = F.avg(F.col("rating").cast("string").cast("double")).alias("value")
@@ -148,10 +156,16 @@ def item_neighbours(ratings: DataFrame, k: int = 10, min_users: int = 3) -> Data
     rated = stored(ratings.groupBy("user", "item").agg(value).select("user", "item", F.round(F.col("value") - mean, 6).alias("apart")), "deviations")
     lengths = (rated.groupBy("item").agg(F.sqrt(F.sum(F.col("apart") * F.col("apart"))).alias("length"), F.count("*").alias("users"))
                .where((F.col("users") >= min_users) & (F.col("length") > 0)).select("item", "length"))
-    # stored, so that adaptive execution can split a user with very many items on both sides of the join
-    shares = stored(rated.join(lengths, "item").select("user", "item", (F.col("apart") / F.col("length")).alias("share")), "shares")
-
-    met = shares.join(shares.toDF("user", "other", "other_share"), "user").where("item < other")
+    shares = (rated.join(lengths, "item").select("user", "item", (F.col("apart") / F.col("length")).alias("share"))
+              .withColumn("rated", F.count("*").over(Window.partitionBy("user"))))
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("rated") / LISTED_ITEMS)).alias("part")
+    lists = stored(shares.groupBy("user", "rated", part).agg(F.collect_list(F.struct("item", "share")).alias("items")), "item-lists")
+
+    meetings = lists.agg(F.sum(F.size("items") * F.col("rated"))).first()[0] or 0
+    beside = (lists.select("user", "part", "items").join(lists.select("user", F.col("part").alias("other_part"), F.col("items").alias("others")), "user")
+              .repartition(meetings // TASK_MEETINGS + 1, "user", "part", "other_part"))
+    met = (beside.select(F.explode("items").alias("one"), "others").select("one", F.explode("others").alias("two")).where("one.item < two.item")
+           .select("one.item", F.col("one.share").alias("share"), F.col("two.item").alias("other"), F.col("two.share").alias("other_share")))
     pairs = (met.groupBy("item", "other").agg(F.round(F.sum(F.col("share") * F.col("other_share")), 6).alias("similarity"), F.count("*").alias("users"))
              .where((F.col("users") >= min_users) & (F.col("similarity") > 0)))
     both = F.explode(F.array(F.struct(F.col("item"), F.col("other").alias("neighbour")), F.struct(F.col("other").alias("item"), F.col("item").alias("neighbour"))))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quarry.operators import recommend
 from quarry.operators.recommend import item_neighbours
 from quarry.queries import ratings as Q
 from tests.oracle import assert_same_rows
@@ -21,3 +22,11 @@ def test_neighbours_by_hand(spark):
     assert {tuple(r) for r in found} == {(1, 1, 2, 1.0, 3), (2, 1, 1, 1.0, 3), (3, 1, 4, 1.0, 3), (4, 1, 3, 1.0, 3)}
     none = spark.createDataFrame([], "user int, item int, rating float")
     assert item_neighbours(none).count() == 0
+
+
+def test_many_tasks_share_the_meetings(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(recommend, "LISTED_ITEMS", 7)
+    monkeypatch.setattr(recommend, "TASK_MEETINGS", 20_000)
+    found = Q.item_neighbours(spark, mid_dir)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert_same_rows(found, mid_dir, Q.ITEM_NEIGHBOURS_SQL)
