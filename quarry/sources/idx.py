@@ -7,27 +7,31 @@ and shard number.  A pair is valid when both files exist, the image header is
 with exactly ``8 + n`` bytes.
 
 Headers are read with binary column functions; each image becomes one row with its own
-slice of the file's bytes.  Pixel bytes become integers in an Arrow-batched pandas UDF with
-``numpy.frombuffer``, one vectorised call per image instead of 784 lookups.
+slice of the file's bytes.  Pixel bytes become integers in Arrow batches, with one numpy call
+for many images instead of 784 lookups for each.
 
 ``read_idx_ranges`` reads files from storage in byte ranges instead, many tasks to a file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from quarry.sources.idx_ranges import RANGE_BYTES, IdxSource
 
 IMAGE_MAGIC, LABEL_MAGIC = 2051, 2049
 ROWS = COLS = 28
 IMAGE_BYTES = ROWS * COLS
+#: Images whose pixels a Python worker holds as integers at a time.
+HELD_IMAGES = 500
 PAIR = ["folder", "kind", "shard"]
 FILE_PATTERN = r"^(.*)/(train|t10k)-(images|labels)-([0-9]+)\.idx([13])-ubyte$"
 
@@ -47,10 +51,12 @@ def _u32(content: Column, offset: int) -> Column:
     return F.conv(F.hex(F.substring(content, offset + 1, 4)), 16, 10).cast("bigint")
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def byte_values(raw: pd.Series) -> pd.Series:
-    """array<int> of the unsigned values of a binary column."""
-    return raw.map(lambda b: None if b is None else np.frombuffer(b, dtype=np.uint8).astype(np.int32))
+def byte_values(raw: pa.Array) -> pa.Array:
+    """Lists of the unsigned values of an array of binaries, null where they are."""
+    lengths = pc.fill_null(pc.binary_length(raw), 0).to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    values = np.frombuffer(b"".join(b for b in raw.to_pylist() if b), dtype=np.uint8).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=raw.is_null())
 
 
 def _unsigned_byte(raw: Column) -> Column:
@@ -132,6 +138,16 @@ def _labelled(images: DataFrame, labels: DataFrame, valid: DataFrame) -> DataFra
     return table.select("path", "image_index", "kind", _unsigned_byte(F.col("label_byte")).alias("label"), "pixel_bytes")
 
 
+def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``pixel_bytes`` as ``pixels``, a few images at a time, so that a worker's memory stays small."""
+    for batch in batches:
+        others = [name for name in batch.schema.names if name != "pixel_bytes"]
+        for at in range(0, batch.num_rows, HELD_IMAGES):
+            part = batch.slice(at, HELD_IMAGES)
+            yield pa.RecordBatch.from_arrays([*map(part.column, others), byte_values(part.column("pixel_bytes"))], [*others, "pixels"])
+
+
 def with_pixels(images: DataFrame) -> DataFrame:
     """Replace ``pixel_bytes`` by ``pixels``: 784 ints 0..255, row-major."""
-    return images.withColumn("pixels", byte_values(F.col("pixel_bytes"))).drop("pixel_bytes")
+    others = [field for field in images.schema if field.name != "pixel_bytes"]
+    return images.mapInArrow(decoded, StructType(others).add("pixels", ArrayType(IntegerType())))

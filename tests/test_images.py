@@ -97,3 +97,14 @@ def test_png_decoded_by_spark_image_source(spark, small_dir, tmp_path):
         assert all(data[3 * k + 1] == 0 and data[3 * k + 2] == 0 for k in range(784))
         g = decoded[f"grey-{i}.png"]
         assert g.nChannels == 1 and list(bytes(g.data)) == px
+
+
+def test_pixels_are_decoded_a_few_images_at_a_time():
+    import pyarrow as pa
+    from quarry.sources.idx import decoded
+    raw = [None if i % 400 == 7 else bytes((i + k) % 256 for k in range(784)) for i in range(1300)]
+    batch = pa.RecordBatch.from_pydict({"image_index": range(1300), "pixel_bytes": pa.array(raw, pa.binary())})
+    parts = list(decoded(iter([batch])))
+    assert max(p.num_rows for p in parts) <= 500
+    assert [v for p in parts for v in p["pixels"].to_pylist()] == [None if b is None else list(b) for b in raw]
+    assert [i for p in parts for i in p["image_index"].to_pylist()] == list(range(1300))
