@@ -24,6 +24,8 @@ from quarry.session import local_path
 RANGE_BYTES = 64 << 20
 #: Bytes held at a time.
 BUFFER = 4 << 20
+#: Records given to Spark at a time; labels are one byte each, and their rows much longer.
+BATCH_ROWS = 5000
 HEAD = 16
 
 
@@ -98,7 +100,9 @@ class IdxReader(DataSourceReader):
             for at in range(first, last, step):
                 n = min(step, last - at)
                 data = pa.py_buffer(file.read_at(n * size, body + at * size))
-                yield self.rows(part, at, pa.Array.from_buffers(pa.binary(size), n, [None, data]).cast(pa.binary()))
+                records = pa.Array.from_buffers(pa.binary(size), n, [None, data])
+                for i in range(0, n, BATCH_ROWS):
+                    yield self.rows(part, at + i, records.slice(i, BATCH_ROWS).cast(pa.binary()))
 
     def rows(self, part: Range, first: int, records: pa.Array) -> pa.RecordBatch:
         n = len(records)

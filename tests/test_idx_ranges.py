@@ -5,6 +5,7 @@ import struct
 from pyspark.sql import functions as F
 
 from quarry.sources.idx import read_idx_pairs, read_idx_ranges, scan_idx_files
+from quarry.sources.idx_ranges import IdxReader
 
 
 def write_pair(folder, shard, n, image_head=None, label_bytes=None):
@@ -53,3 +54,12 @@ def test_several_tasks_share_a_file(spark, tmp_path):
 def test_an_empty_folder_has_no_images(spark, tmp_path):
     found = read_idx_ranges(spark, str(tmp_path))
     assert found.images.count() == 0 and found.problems.count() == 0
+
+
+def test_labels_come_in_short_batches(tmp_path):
+    write_pair(tmp_path, 0, 12_000)
+    reader = IdxReader(str(tmp_path), "labels", 1 << 20)
+    batches = [batch for part in reader.partitions() for batch in reader.read(part)]
+    assert max(b.num_rows for b in batches) <= 5000
+    found = [(i, r) for b in batches for i, r in zip(b["image_index"].to_pylist(), b["record"].to_pylist())]
+    assert found == [(i, bytes([i % 10])) for i in range(12_000)]
