@@ -108,3 +108,14 @@ def test_pixels_are_decoded_a_few_images_at_a_time():
     assert max(p.num_rows for p in parts) <= 500
     assert [v for p in parts for v in p["pixels"].to_pylist()] == [None if b is None else list(b) for b in raw]
     assert [i for p in parts for i in p["image_index"].to_pylist()] == list(range(1300))
+
+
+def test_csv_lines_of_many_images(spark, tmp_path):
+    n = 1100
+    pixels = bytes((i * 7) % 251 for i in range(784 * n))
+    name = "/made/up/train-{}-00000.idx{}-ubyte"
+    files = [(name.format("images", 3), struct.pack(">4I", 2051, n, 28, 28) + pixels), (name.format("labels", 1), struct.pack(">2I", 2049, n) + bytes(i % 10 for i in range(n)))]
+    spark.createDataFrame([(p, len(c), c) for p, c in files], "path string, length long, content binary").write.parquet(f"{tmp_path}/idx_shards.parquet")
+    lines = Q.idx_to_labeled_csv(spark, str(tmp_path))
+    assert "MapInArrow" in lines._jdf.queryExecution().toString()
+    assert {r.image_index: r.line for r in lines.collect()} == {i: ",".join(map(str, [i % 10, *pixels[784 * i:784 * i + 784]])) for i in range(n)}
