@@ -20,6 +20,7 @@ from quarry.operators.overlap import most_shared
 from quarry.operators.tfidf import (document_frequencies, hashed_term_frequencies, idf,
                                     term_frequencies, tfidf_weights, top_terms)
 from quarry.operators.word_model import cut_into_words, learn_words
+from quarry.plans.dealing import in_even_shares
 from quarry.session import checkpoint_root, scratch_folder
 from quarry.tables import read_table, stored
 
@@ -58,33 +59,32 @@ def kept_terms(articles: DataFrame, stops: DataFrame, content_col: str = "conten
 
 
 def _inputs(spark: SparkSession, base_dir: str):
-    articles = read_table(spark, base_dir, "news_files")
-    stops = stop_entries(read_table(spark, base_dir, "stop_words"))
-    return articles, kept_terms(articles, stops)
+    return read_table(spark, base_dir, "news_files"), stop_entries(read_table(spark, base_dir, "stop_words"))
 
 
-def _term_counts(terms: DataFrame) -> DataFrame:
+def _term_counts(articles: DataFrame, stops: DataFrame) -> DataFrame:
+    """(path, term, tf) of the kept terms."""
+    terms = kept_terms(in_even_shares(articles.select("path", "content"), "content", "path"), stops)
     # explode_outer: a plain explode adds a filter that segments every article again
     return term_frequencies(terms.select("path", F.explode_outer("terms").alias("term")).where("term IS NOT NULL"), ["path"])
 
 
 def news_segmented_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, pos, term): every kept term occurrence with its 0-based position."""
-    _, terms = _inputs(spark, base_dir)
+    terms = kept_terms(*_inputs(spark, base_dir))
     return terms.select("path", F.posexplode_outer("terms").alias("pos", "term")).where("term IS NOT NULL")
 
 
 def news_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, term, tf) per article."""
-    _, terms = _inputs(spark, base_dir)
-    return _term_counts(terms)
+    return _term_counts(*_inputs(spark, base_dir))
 
 
 def news_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """(term, df, idf) with N the number of articles, empty ones included."""
-    articles, terms = _inputs(spark, base_dir)
+    articles, stops = _inputs(spark, base_dir)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
-    dfs = document_frequencies(_term_counts(terms))
+    dfs = document_frequencies(_term_counts(articles, stops))
     return dfs.select("term", "df", idf(F.col("df"), n_docs).cast("double").alias("idf"))
 
 
@@ -96,7 +96,7 @@ def news_vocabulary(spark: SparkSession, base_dir: str, cap: int = VOCABULARY_CA
     survivors, a bound fixed by the parameter.
     """
     from quarry.operators.tfidf import most_frequent_terms
-    _, terms = _inputs(spark, base_dir)
+    terms = kept_terms(*_inputs(spark, base_dir))
     totals = (terms.select(F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
                    .groupBy("term").agg(F.count(F.lit(1)).alias("total")))
     order = [F.col("total").desc(), F.col("term")]
@@ -107,17 +107,16 @@ def news_vocabulary(spark: SparkSession, base_dir: str, cap: int = VOCABULARY_CA
 
 def news_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, term, tf, weight): full TF-IDF rows, unrounded."""
-    articles, terms = _inputs(spark, base_dir)
+    articles, stops = _inputs(spark, base_dir)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
-    return tfidf_weights(_term_counts(terms), n_docs).select("path", "term", "tf", "weight")
+    return tfidf_weights(_term_counts(articles, stops), n_docs).select("path", "term", "tf", "weight")
 
 
 def keywords(articles: DataFrame, stops: DataFrame, k: int = 10) -> DataFrame:
     """(path, article, rank, term, weight): each article's top-k terms by TF-IDF rounded
     to 6 places, ties by term; N counts every article, empty ones included."""
-    terms = kept_terms(articles, stops)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
-    weights = tfidf_weights(_term_counts(terms), n_docs, round_to=6)
+    weights = tfidf_weights(_term_counts(articles, stops), n_docs, round_to=6)
     top = top_terms(weights, ["path"], k)
     return top.select("path", T.basename("path").alias("article"), "rank", "term", "weight")
 
@@ -167,9 +166,9 @@ def news_keywords_hashed(spark: SparkSession, base_dir: str, num_buckets: int =
     The bucket table has at most ``num_buckets`` rows, known before the job runs,
     so its document frequencies are broadcast while that bound is small.
     """
-    articles, terms = _inputs(spark, base_dir)
+    articles, stops = _inputs(spark, base_dir)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
-    tf = hashed_term_frequencies(terms, ["path"], F.col("terms"), num_buckets)
+    tf = hashed_term_frequencies(kept_terms(articles, stops), ["path"], F.col("terms"), num_buckets)
     dfs = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     if num_buckets <= 2_000_000:
         dfs = F.broadcast(dfs)
@@ -244,7 +243,7 @@ def news_keywords_vector_form(spark: SparkSession, base_dir: str, k: int = 10) -
     """(path, rank, term, weight): the same keywords computed through MLlib's
     ``CountVectorizer`` and ``IDF`` vectors with a 262,144-term vocabulary."""
     from quarry.operators.tfidf import vector_tfidf_top_terms
-    _, terms = _inputs(spark, base_dir)
+    terms = kept_terms(*_inputs(spark, base_dir))
     return vector_tfidf_top_terms(terms, "path", "terms", k, vocab_size=VOCABULARY_CAP)
 
 NEWS_SEGMENTED_TERMS_SQL = r"""
