@@ -76,19 +76,22 @@ def start_compacted(totals: DataFrame, sink_folder: str, checkpoint: str, keys:
         own = f"{batch_id}-{batch_id}"
         batch.write.mode("overwrite").parquet(f"{sink_folder}/{own}")
         written.add(own)
-        live, _ = runs(spark, sink_folder)
-        merge, size = 1, live[-1].size
-        while merge < len(live) and live[-1].name == own and live[-merge - 1].size <= size:
-            merge += 1
-            size += live[-merge].size
         while retired:
             path, files = _hadoop(spark, f"{sink_folder}/{retired.pop()}")
             files.delete(path, True)
-        if merge > 1:
-            wide = f"{live[-merge].first}-{batch_id}"
-            newest_rows(spark, sink_folder, keys, live[-merge:]).write.mode("overwrite").parquet(f"{sink_folder}/{wide}")
+        newest = own
+        while True:  # merged rows can take more bytes than before, and then outweigh the next run too
+            live, _ = runs(spark, sink_folder)
+            merge, size = 1, live[-1].size
+            while merge < len(live) and live[-1].name == newest and live[-merge - 1].size <= size:
+                merge += 1
+                size += live[-merge].size
+            if merge == 1:
+                return
+            newest = f"{live[-merge].first}-{batch_id}"
+            newest_rows(spark, sink_folder, keys, live[-merge:]).write.mode("overwrite").parquet(f"{sink_folder}/{newest}")
             retired.extend(r.name for r in live[-merge:] if r.name in written)
-            written.add(wide)
+            written.add(newest)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
