@@ -1,4 +1,8 @@
-"""Dealing texts to tasks, so that what a task counts has a bounded size."""
+"""Dealing texts to tasks, so that what a task counts has a bounded size.
+
+A task that counts tokens holds every distinct one it has met, which takes many times the
+bytes of a compressed file; so the number of tasks follows the text, not the files.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text whose tokens one task counts.
-TASK_BYTES = 8 << 20
+TASK_BYTES = 2 << 20
 #: Rows read one after another that stay together if they have the same key.
 BLOCK_BITS = 12
 
 
+def _tasks(df: DataFrame, size: int, task_bytes: int) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // task_bytes))
+
+
+def _bytes(df: DataFrame, text_col: str) -> int:
+    return df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+
+
 def in_even_shares(df: DataFrame, text_col: str, key: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """``df`` in partitions with about ``task_bytes`` of ``text_col`` each.
 
-    A task that counts tokens holds every distinct one it has met, which takes many times the
-    bytes of a compressed file; so the number of tasks follows the text, not the files.  Rows
-    with the same ``key`` stay together, for sums before the next shuffle, but a key
+    Rows with the same ``key`` stay together, for sums before the next shuffle, but a key
     with very many rows is spread by blocks.  Little text is left as it is.
     """
-    size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    size = _bytes(df, text_col)
     if size <= task_bytes:
         return df
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-size // task_bytes))
     blocks = df.withColumn("_block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
-    return blocks.repartition(tasks, key, "_block").drop("_block")
+    return blocks.repartition(_tasks(df, size, task_bytes), key, "_block").drop("_block")
+
+
+def in_whole_keys(df: DataFrame, text_col: str, key: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """As ``in_even_shares``, with all rows of a ``key`` in one partition.
+
+    Groups within a key then need no other shuffle.  No key may have much more text than
+    ``task_bytes``.
+    """
+    size = _bytes(df, text_col)
+    return df if size <= task_bytes else df.repartition(_tasks(df, size, task_bytes), key)

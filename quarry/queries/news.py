@@ -20,7 +20,7 @@ from quarry.operators.overlap import most_shared
 from quarry.operators.tfidf import (document_frequencies, hashed_term_frequencies, idf,
                                     term_frequencies, tfidf_weights, top_terms)
 from quarry.operators.word_model import cut_into_words, learn_words
-from quarry.plans.dealing import in_even_shares
+from quarry.plans.dealing import in_whole_keys
 from quarry.session import checkpoint_root, scratch_folder
 from quarry.tables import read_table, stored
 
@@ -64,7 +64,7 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 def _term_counts(articles: DataFrame, stops: DataFrame) -> DataFrame:
     """(path, term, tf) of the kept terms."""
-    terms = kept_terms(in_even_shares(articles.select("path", "content"), "content", "path"), stops)
+    terms = kept_terms(in_whole_keys(articles.select("path", "content"), "content", "path"), stops)
     # explode_outer: a plain explode adds a filter that segments every article again
     return term_frequencies(terms.select("path", F.explode_outer("terms").alias("term")).where("term IS NOT NULL"), ["path"])
 
