@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
-from quarry.plans.dealing import in_even_shares
+from quarry.plans.dealing import for_each_key
 from quarry.plans.ranking import top_k_per_group
 
 
@@ -55,8 +55,7 @@ def whitespace_word_count(lines: DataFrame, value_col: str = "value") -> DataFra
 
 def word_count_per_key(lines: DataFrame, key: str = "path", value_col: str = "value") -> DataFrame:
     """(key, word, cnt): whitespace word counts of each file (or other key) separately."""
-    lines = in_even_shares(lines, value_col, key)
-    return count_tokens(lines, T.whitespace_split(value_col), keys=(key,), drop_empty=True)
+    return for_each_key(lines, value_col, key, lambda some: count_tokens(some, T.whitespace_split(value_col), keys=(key,), drop_empty=True))
 
 
 def top_words_per_key(lines: DataFrame, key: str = "path", k: int = 10,

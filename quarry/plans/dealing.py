@@ -6,9 +6,13 @@ bytes of a compressed file; so the number of tasks follows the text, not the fil
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.tables import stored
+
 #: Bytes of text whose tokens one task counts.
 TASK_BYTES = 2 << 20
 #: Rows read one after another that stay together if they have the same key.
@@ -44,3 +48,22 @@ def in_whole_keys(df: DataFrame, text_col: str, key: str, task_bytes: int = TASK
     """
     size = _bytes(df, text_col)
     return df if size <= task_bytes else df.repartition(_tasks(df, size, task_bytes), key)
+
+
+def for_each_key(df: DataFrame, text_col: str, key: str, count: Callable[[DataFrame], DataFrame],
+                 task_bytes: int = TASK_BYTES) -> DataFrame:
+    """``count(df)``, for a ``count`` that treats each value of ``key`` separately.
+
+    Keys with more than ``task_bytes`` of text are spread over tasks and summed after another
+    shuffle; all others are counted by one task each.
+    """
+    sizes = stored(df.groupBy(key).agg(F.sum(F.octet_length(text_col)).alias("_bytes")), "text-sizes")
+    is_long = F.col("_bytes") > task_bytes
+    total, longer = sizes.agg(F.sum("_bytes"), F.count_if(is_long)).first()
+    if (total or 0) <= task_bytes:
+        return count(df)
+    if not longer:
+        return count(df.repartition(_tasks(df, total, task_bytes), key))
+    long_keys = F.broadcast(sizes.where(is_long).select(key))
+    short = df.join(long_keys, key, "left_anti").repartition(_tasks(df, total, task_bytes), key)
+    return count(short).unionByName(count(in_even_shares(df.join(long_keys, key, "left_semi"), text_col, key, task_bytes)))

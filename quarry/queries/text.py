@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators import sketches, wordcount
 from quarry.operators.tfidf import exploded_terms, hashed_term_frequencies, term_frequencies, tfidf_weights, top_terms
-from quarry.plans.dealing import in_even_shares
+from quarry.plans.dealing import for_each_key
 from quarry.plans.ordering import with_place
 from quarry.tables import read_table, stored
 
@@ -113,10 +113,12 @@ def english_hashed_tfidf(spark: SparkSession, base_dir: str, num_buckets: int =
 def english_keywords_per_file(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """(path, rank, term, weight): each file's top-k lower-cased terms by TF-IDF,
     stop words removed, N the number of distinct files, weights rounded to 6 places."""
-    lines = in_even_shares(_lines(spark, base_dir).select("path", "value"), "value", "path")
     stops = read_table(spark, base_dir, "stop_words").select(F.col("word").alias("term")).distinct()
-    terms = exploded_terms(lines, ["path"], T.whitespace_split(F.lower("value"))).where(F.col("term") != "")
-    tf = term_frequencies(terms, ["path"]).join(stops, "term", "left_anti")
+
+    def counts(lines: DataFrame) -> DataFrame:
+        return term_frequencies(exploded_terms(lines, ["path"], T.whitespace_split(F.lower("value"))).where(F.col("term") != ""), ["path"])
+
+    tf = for_each_key(_lines(spark, base_dir).select("path", "value"), "value", "path", counts).join(stops, "term", "left_anti")
     n_docs = _lines(spark, base_dir).select(F.count_distinct("path")).scalar()
     weights = tfidf_weights(tf, n_docs, round_to=6)
     return top_terms(weights, ["path"], k).select("path", "rank", "term", "weight")
