@@ -58,10 +58,15 @@ def kept_terms(articles: DataFrame, stops: DataFrame, content_col: str = "conten
                  .select("path", F.col("kept.term").alias("terms")))
 
 
-def _inputs(spark: SparkSession, base_dir: str):
+def _tables(spark: SparkSession, base_dir: str):
     return read_table(spark, base_dir, "news_files"), stop_entries(read_table(spark, base_dir, "stop_words"))
 
 
+def _inputs(spark: SparkSession, base_dir: str):
+    articles, stops = _tables(spark, base_dir)
+    return articles, kept_terms(articles, stops)
+
+
 def _term_counts(articles: DataFrame, stops: DataFrame) -> DataFrame:
     """(path, term, tf) of the kept terms."""
     terms = kept_terms(in_whole_keys(articles.select("path", "content"), "content", "path"), stops)
@@ -71,18 +76,18 @@ def _term_counts(articles: DataFrame, stops: DataFrame) -> DataFrame:
 
 def news_segmented_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, pos, term): every kept term occurrence with its 0-based position."""
-    terms = kept_terms(*_inputs(spark, base_dir))
+    _, terms = _inputs(spark, base_dir)
     return terms.select("path", F.posexplode_outer("terms").alias("pos", "term")).where("term IS NOT NULL")
 
 
 def news_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, term, tf) per article."""
-    return _term_counts(*_inputs(spark, base_dir))
+    return _term_counts(*_tables(spark, base_dir))
 
 
 def news_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """(term, df, idf) with N the number of articles, empty ones included."""
-    articles, stops = _inputs(spark, base_dir)
+    articles, stops = _tables(spark, base_dir)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
     dfs = document_frequencies(_term_counts(articles, stops))
     return dfs.select("term", "df", idf(F.col("df"), n_docs).cast("double").alias("idf"))
@@ -96,7 +101,7 @@ def news_vocabulary(spark: SparkSession, base_dir: str, cap: int = VOCABULARY_CA
     survivors, a bound fixed by the parameter.
     """
     from quarry.operators.tfidf import most_frequent_terms
-    terms = kept_terms(*_inputs(spark, base_dir))
+    _, terms = _inputs(spark, base_dir)
     totals = (terms.select(F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
                    .groupBy("term").agg(F.count(F.lit(1)).alias("total")))
     order = [F.col("total").desc(), F.col("term")]
@@ -107,7 +112,7 @@ def news_vocabulary(spark: SparkSession, base_dir: str, cap: int = VOCABULARY_CA
 
 def news_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """(path, term, tf, weight): full TF-IDF rows, unrounded."""
-    articles, stops = _inputs(spark, base_dir)
+    articles, stops = _tables(spark, base_dir)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
     return tfidf_weights(_term_counts(articles, stops), n_docs).select("path", "term", "tf", "weight")
 
@@ -166,9 +171,9 @@ def news_keywords_hashed(spark: SparkSession, base_dir: str, num_buckets: int =
     The bucket table has at most ``num_buckets`` rows, known before the job runs,
     so its document frequencies are broadcast while that bound is small.
     """
-    articles, stops = _inputs(spark, base_dir)
+    articles, terms = _inputs(spark, base_dir)
     n_docs = articles.select(F.count(F.lit(1))).scalar()
-    tf = hashed_term_frequencies(kept_terms(articles, stops), ["path"], F.col("terms"), num_buckets)
+    tf = hashed_term_frequencies(terms, ["path"], F.col("terms"), num_buckets)
     dfs = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     if num_buckets <= 2_000_000:
         dfs = F.broadcast(dfs)
@@ -243,7 +248,7 @@ def news_keywords_vector_form(spark: SparkSession, base_dir: str, k: int = 10) -
     """(path, rank, term, weight): the same keywords computed through MLlib's
     ``CountVectorizer`` and ``IDF`` vectors with a 262,144-term vocabulary."""
     from quarry.operators.tfidf import vector_tfidf_top_terms
-    terms = kept_terms(*_inputs(spark, base_dir))
+    _, terms = _inputs(spark, base_dir)
     return vector_tfidf_top_terms(terms, "path", "terms", k, vocab_size=VOCABULARY_CAP)
 
 NEWS_SEGMENTED_TERMS_SQL = r"""
