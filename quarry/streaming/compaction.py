@@ -1,9 +1,9 @@
 """A sink for changing totals whose size follows the number of keys, not that of batches.
 
 Each micro-batch adds a run, a folder with the rows that changed, named for the batches it
-covers.  A new run is merged with those before it while they are no larger than all that is
-newer.  So each run outweighs the newer ones together: all runs take less than twice the
-space of the largest, there are few of them, and each row is rewritten a few times only.
+covers.  Once a run is no larger than all newer ones together, it is merged with them.  So
+each run outweighs the newer ones together: all runs take less than twice the space of the
+largest, there are few of them, and each row is rewritten a few times only.
 
 A run counts once Spark has marked it as finished, and replaces the runs it covers.  A crash
 while merging leaves an unfinished folder that nobody reads; the runs it was made from are
@@ -82,15 +82,13 @@ def start_compacted(totals: DataFrame, sink_folder: str, checkpoint: str, keys:
         newest = own
         while True:  # merged rows can take more bytes than before, and then outweigh the next run too
             live, _ = runs(spark, sink_folder)
-            merge, size = 1, live[-1].size
-            while merge < len(live) and live[-1].name == newest and live[-merge - 1].size <= size:
-                merge += 1
-                size += live[-merge].size
-            if merge == 1:
+            outweighed = [i for i, run in enumerate(live[:-1]) if run.size <= sum(r.size for r in live[i + 1:])]
+            if live[-1].name != newest or not outweighed:
                 return
-            newest = f"{live[-merge].first}-{batch_id}"
-            newest_rows(spark, sink_folder, keys, live[-merge:]).write.mode("overwrite").parquet(f"{sink_folder}/{newest}")
-            retired.extend(r.name for r in live[-merge:] if r.name in written)
+            merged = live[outweighed[0]:]
+            newest = f"{merged[0].first}-{batch_id}"
+            newest_rows(spark, sink_folder, keys, merged).write.mode("overwrite").parquet(f"{sink_folder}/{newest}")
+            retired.extend(r.name for r in merged if r.name in written)
             written.add(newest)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
