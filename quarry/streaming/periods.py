kafka_word_active_periods: join a task's occurrences before the shuffle

Symptom: The stream shuffled one row for every occurrence of a word, several times the bytes that it read, and a frequent word's rows all met in one task.
Evidence: On 0.03 GB of messages, 5.69 million rows (103 MB) went to the keyed state, which spent most of the query's CPU time on them.
Fix: Each task first joins the occurrences that it holds into periods, by the same rule as the state and the final result. Both Python steps share their workers.
Effect: at 1 GB of input CPU 1871 -> 1309 s, shuffle 1.24 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 64 -> 12 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 8641 -> 3921 s, shuffle 7.33 -> 4.09 GB, spill 0.17 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 378 -> 20 s, peak JVM execution memory of a task 1443 -> 105 MB; with hot keys, at 1 GB of input CPU 2047 -> 1228 s, shuffle 1.24 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 73 -> 8 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -4,13 +4,17 @@ Spark's keyed state holds each active word's current period, and a timer for it.
 isn't seen for the idle time leaves the state; its period goes to the sink, as does one that a
 much later record ends.  Records that arrive late give short periods of their own.  Periods
 closer than the gap are one: ``word_periods`` joins what the sink and the state hold, so the
-result doesn't depend on the order of arrival.
+result doesn't depend on the order of arrival.  For the same reason each task joins the
+occurrences it has read before they are sent to their word's state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -20,6 +24,42 @@ from quarry.session import ROCKSDB_STATE
 
 DAY = 24 * 3600
 PERIOD = "word string, first long, last long, total long"
+#: Occurrences that a task holds to join them into periods.
+HELD_OCCURRENCES = 500_000
+
+
+def joined_occurrences(gap: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns (word, ts) into periods (word, first, last, total) of occurrences at most ``gap`` seconds apart.
+
+    Occurrences without a time stay as they are.
+    """
+    def batch_of(*columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "first", "last", "total"])
+
+    def periods(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        words = rows["word"].dictionary_encode().combine_chunks()
+        word, ts = words.indices.to_numpy(), rows["ts"].to_numpy()
+        order = np.lexsort((ts, word))
+        word, ts = word[order], ts[order]
+        begins = np.flatnonzero(np.r_[True, (np.diff(word) != 0) | (np.diff(ts) > gap * 1_000_000)])
+        ends = np.r_[begins[1:], len(ts)]
+        return batch_of(words.dictionary.take(pa.array(word[begins])), ts[begins], ts[ends - 1], ends - begins)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch["ts"].null_count:
+                timeless = batch.filter(pc.is_null(batch["ts"]))
+                yield batch_of(timeless["word"], timeless["ts"], timeless["ts"], np.ones(timeless.num_rows, "int64"))
+                batch = batch.filter(pc.is_valid(batch["ts"]))
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= HELD_OCCURRENCES:
+                yield periods(held)
+                held = []
+        if any(b.num_rows for b in held):
+            yield periods(held)
+    return join
 
 
 class CurrentPeriod(StatefulProcessor):
@@ -34,7 +74,7 @@ class CurrentPeriod(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         known = self.period.get()
-        periods = self.joined([*((r.ts, r.ts, 1) for r in rows), *([known[:3]] if known else [])])
+        periods = self.joined([*((r.first, r.last, r.total) for r in rows), *([known[:3]] if known else [])])
         now = timerValues.getCurrentProcessingTimeInMs()
         self.period.update((*periods.pop(), now))
         if not known:
@@ -74,13 +114,15 @@ def start_periods(records: DataFrame, sink_folder: str, checkpoint: str, gap: in
     spark = records.sparkSession
     once = records.dropDuplicates(["topic_partition", "record_offset"]).where("value IS NOT NULL")
     words = once.select(F.explode(T.split_whitespace_runs(T.decode_utf8(F.col("value")))).alias("word"), F.unix_micros("ts").alias("ts"))
-    ended = words.groupBy("word").transformWithState(CurrentPeriod(gap, idle), PERIOD, "append", "ProcessingTime")
+    ended = words.mapInArrow(joined_occurrences(gap), PERIOD).groupBy("word").transformWithState(CurrentPeriod(gap, idle), PERIOD, "append", "ProcessingTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_folder}/batch_id={batch_id}")
 
     # timers ask for batches without data for ever; a run over what is available would never end
-    settings = {**ROCKSDB_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": str(not available_now).lower()}
+    settings = {**ROCKSDB_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": str(not available_now).lower(),
+                # as the keyed state has it: both steps then run in the same Python workers
+                "spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled": "false"}
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -5,9 +5,12 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import duckdb
+import pyarrow as pa
+import pytest
 
 from quarry.queries.streams import kafka_word_active_periods
-from quarry.streaming.periods import active_words, start_periods, word_periods
+from quarry.streaming import periods
+from quarry.streaming.periods import active_words, joined_occurrences, start_periods, word_periods
 from quarry.streaming.sources import landed_files
 from quarry.streaming.wordcount import run_to_end
 from tests.bruteforce import jvm_split
@@ -59,3 +62,23 @@ def test_idle_words_leave_the_state_and_late_records_join_periods(spark, tmp_pat
     assert seen == [{"a", "b"}, {"c"}, {"a", "b", "late"}]
     want = plain_periods([(p, o, int(t.timestamp() * 1e6), v) for p, o, t, _, v in records], 24 * 3600)
     assert as_micros(word_periods(spark, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")) == want
+
+
+@pytest.mark.parametrize("held, frequent", [(1000, [("a", 0, 99, 100)]), (60, [("a", 0, 59, 60), ("a", 60, 99, 40)])])
+def test_a_task_sends_periods_instead_of_occurrences(monkeypatch, held, frequent):
+    monkeypatch.setattr(periods, "HELD_OCCURRENCES", held)
+    seconds = [*(("a", s) for s in range(100)), ("b", 5), ("b", 300), ("c", None), ("c", None)]
+    batches = [pa.RecordBatch.from_pydict({"word": [w for w, _ in part], "ts": pa.array([s if s is None else s * 1_000_000 for _, s in part], "int64")})
+               for part in (seconds[i:i + 20] for i in range(0, len(seconds), 20))]
+    sent = [tuple(r.values()) for batch in joined_occurrences(60)(iter(batches)) for r in batch.to_pylist()]
+    want = [(w, a * 1_000_000, b * 1_000_000, n) for w, a, b, n in [*frequent, ("b", 5, 5, 1), ("b", 300, 300, 1)]]
+    assert sorted(sent, key=str) == sorted([*want, ("c", None, None, 1), ("c", None, None, 1)], key=str)
+
+
+def test_a_single_word_without_a_time_is_kept(spark, tmp_path):
+    # made-up messages
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    rows = [(0, 0, None, None, bytearray(b"x")), (0, 1, at, None, bytearray(b"y y"))]
+    spark.createDataFrame(rows, RECORD).write.parquet(f"{tmp_path}/topic_records.parquet")
+    us = int(at.timestamp() * 1e6)
+    assert as_micros(kafka_word_active_periods(spark, str(tmp_path))) == {("x", None, None, 1), ("y", us, us, 2)}
