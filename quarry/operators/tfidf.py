news_related_articles: don't sort the term counts to weigh them

Symptom: The query spilled to disk where term counts meet their document frequencies.
Evidence: On 14 MB of articles with a 1.2 GB heap for six tasks, 94 MB spilled, 72 of them in that step. Each task sorted all its counts by term for the join and then again by article.
Fix: The join hashes the document frequencies, one short row for each term, and the counts pass through unsorted. Only the sort by article is left. Other TF-IDF queries share this join.
Effect: at 1 GB of input CPU 1035 -> 868 s, shuffle 1.66 -> 1.66 GB, spill 0.23 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 1158 -> 579 MB; at 6 GB of input CPU 9280 -> 8356 s, shuffle 42.67 -> 42.67 GB, spill 1.29 -> 0.51 GB, read 23.59 -> 23.59 GB, longest task 76 -> 57 s, peak JVM execution memory of a task 1145 -> 638 MB; with hot keys, at 1 GB of input CPU 1085 -> 850 s, shuffle 1.66 -> 1.66 GB, spill 0.23 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1158 -> 579 MB.

@@ -61,7 +61,9 @@ def tfidf_weights(tf: DataFrame, n_docs: Column, term_col: str = "term", tf_col:
     if round_to is not None:
         weight = F.round(weight, round_to)
     common = F.broadcast(dfs.where(is_common(F.col("df"), n_docs)))
-    rest = tf.join(common.select(term_col), term_col, "left_anti").join(dfs.where(~is_common(F.col("df"), n_docs)), term_col)
+    # a task holds one short row for each of its terms, instead of sorting all its counts
+    others = dfs.where(~is_common(F.col("df"), n_docs)).hint("shuffle_hash")
+    rest = tf.join(common.select(term_col), term_col, "left_anti").join(others, term_col)
     joined = tf.join(common, term_col).unionByName(rest)
     return joined.withColumn(weight_col, weight.cast("double")).drop("df")
 

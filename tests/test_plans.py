@@ -47,3 +47,12 @@ def test_only_terms_of_very_many_documents_are_broadcast(spark):
 def test_json_scan_pushes_the_empty_line_filter(spark, small_dir):
     plan = _plan(people.people_json_select(spark, small_dir))
     assert "PushedFilters: [IsNotNull(value), Not(EqualTo(value,))]" in plan
+
+
+def test_term_counts_are_not_sorted_to_weigh_them(spark):
+    from quarry.operators.tfidf import tfidf_weights
+    tf = spark.createDataFrame([("a", "x", 2), ("a", None, 1), ("b", "x", 1), ("b", "y", 3)], "path string, term string, tf long")
+    weights = tfidf_weights(tf, F.lit(2), round_to=6)
+    plan = _plan(weights)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert {tuple(r) for r in weights.select("path", "term", "weight").collect()} == {("a", "x", 0.0), ("b", "x", 0.0), ("b", "y", 1.216395)}
